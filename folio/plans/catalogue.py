@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio.functions.isbn import with_isbn_key
 from folio.functions.text import name_key
-from folio.operators import cleaning, distribution, moments
+from folio.operators import cleaning, distribution, moments, upsert
+from folio.sources import csv
 from folio.sources.tables import fingerprint, job_folder, read_table, write_table
 
 
@@ -282,3 +284,24 @@ def approx_book_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
     q = distribution.approx_quantiles(ratings(spark, root), "rating", ["isbn"], [0.5, 0.9],
                                       rank_error=0.01)
     return q.select("isbn", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"))
+
+
+# ------------------------------------------------------- files and merges
+
+BOOK_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in cleaning.RAW_BOOK_COLUMNS])
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw catalogue as header CSV and read it back with a declared all-string schema."""
+    out = job_folder(spark, "csv_round_trip", fingerprint(spark, root, ["books"]))
+    csv.write_csv(raw_books(spark, root).select(*cleaning.RAW_BOOK_COLUMNS), f"{out}/books_csv")
+    return csv.read_csv(spark, f"{out}/books_csv", BOOK_SCHEMA)
+
+
+def ratings_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge clean events month by month (of arrival) into the current-ratings table."""
+    out = job_folder(spark, "ratings_upsert", fingerprint(spark, root, ["book_ratings"]))
+    result = cleaning.clean_events(raw_ratings(spark, root))
+    write_table(result.quarantine, f"{out}/quarantine")
+    ev = result.clean.withColumn("month", _month("loaded_at"))
+    return upsert.run(spark, ev, "month", f"{out}/current")
