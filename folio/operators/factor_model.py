@@ -58,18 +58,30 @@ class FactorModel:
         return mu, user, book
 
     @classmethod
-    def fit(cls, train: DataFrame, folder: str, rank: int = 10, reg: float = 0.1, max_iter: int = 10,
-            seed: int = 42, lo: float = 1.0, hi: float = 10.0) -> "FactorModel":
-        """Fit on ``(user_id, isbn, rating)`` rows and write every part under ``folder``."""
+    def fit(cls, train: DataFrame, folder: str | None, rank: int = 10, reg: float = 0.1, max_iter: int = 10,
+            seed: int = 42, lo: float = 1.0, hi: float = 10.0,
+            ids: tuple[DataFrame, DataFrame] | None = None) -> "FactorModel":
+        """Fit on ``(user_id, isbn, rating)`` rows.
+
+        With a ``folder`` every part is written there and the model is read
+        back from it; without one (cross-validation) the parts stay cached.
+        ``ids`` may supply ready ``(user_id, uid)`` and ``(isbn, iid)`` maps
+        covering the rows, so several fits on subsets share one numbering.
+        """
         spark = train.sparkSession
         checkpoint_root(spark)
         mu, user, book = cls.biases(train)
-        users = user.join(dense_index(user, "user_id", "uid"), "user_id")
-        books = book.join(dense_index(book, "isbn", "iid"), "isbn")
-        write_table(users, f"{folder}/user_bias")
-        write_table(books, f"{folder}/book_bias")
-        users = spark.read.parquet(f"{folder}/user_bias")
-        books = spark.read.parquet(f"{folder}/book_bias")
+        user_ids, book_ids = ids if ids is not None else (dense_index(user, "user_id", "uid"),
+                                                          dense_index(book, "isbn", "iid"))
+        users = user.join(user_ids, "user_id")
+        books = book.join(book_ids, "isbn")
+        if folder is not None:
+            write_table(users, f"{folder}/user_bias")
+            write_table(books, f"{folder}/book_bias")
+            users = spark.read.parquet(f"{folder}/user_bias")
+            books = spark.read.parquet(f"{folder}/book_bias")
+        else:
+            users, books = users.persist(), books.persist()
         residual = (train.join(users.select("user_id", "uid", F.col("bias").alias("bu")), "user_id")
                     .join(books.select("isbn", "iid", F.col("bias").alias("bi")), "isbn")
                     .select("uid", "iid", (F.col("rating") - F.lit(mu) - F.col("bu") - F.col("bi")).alias("r")))
@@ -77,10 +89,17 @@ class FactorModel:
                   ratingCol="r", coldStartStrategy="nan", numUserBlocks=BLOCKS, numItemBlocks=BLOCKS,
                   checkpointInterval=5, nonnegative=False, implicitPrefs=False)
         model = als.fit(residual)
+        if folder is None:
+            return cls(mu, lo, hi, users, books, model)
         model.write().overwrite().save(f"{folder}/als")
         write_text_file(spark, f"{folder}/meta.json", json.dumps({"mu": mu, "lo": lo, "hi": hi}))
         return cls.load(spark, folder)
 
+    def release(self) -> None:
+        """Drop cached parts of an in-memory fit."""
+        self.user_bias.unpersist()
+        self.book_bias.unpersist()
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
         meta = json.loads(read_text_file(spark, f"{folder}/meta.json"))

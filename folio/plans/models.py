@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +33,7 @@ FOLDS = 3
 FACTOR_GRID = [(r, g) for r in (10, 50, 100) for g in (0.02, 0.1)]
 LINEAR_GRID = [0.0001, 0.001, 0.01, 0.1]
 TOP_N = 10
+PARALLEL_FITS = 4
 
 
 # Settings that change a fit; they are part of the model folder's name so a
@@ -182,7 +184,8 @@ def factor_model_train(spark: SparkSession, root: str) -> DataFrame:
 def factor_model_predict(spark: SparkSession, root: str) -> DataFrame:
     """Prediction of every test (reader, book) pair, unseen readers and books included."""
     _, test = _train_test(spark, root)
-    return factor_model(spark, root).predict(test.select("user_id", "isbn", "rating"))
+    scored = factor_model(spark, root).predict(test.select("user_id", "isbn", "rating"))
+    return scored.select("user_id", "isbn", "rating", "prediction")
 
 
 # ----------------------------------------------------------- linear model
@@ -324,18 +327,25 @@ def _pick(rows: list[tuple], better) -> int:
 def hyperparameter_search(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated error of each (rank, regularization) of the factor model on training ratings."""
     train, _ = _train_test(spark, root)
-    train = train.withColumn("fold", F.col("bucket") % FOLDS).select("user_id", "isbn", "rating", "fold")
-    scratch = f"{model_folder(spark, root)}/search_factor"
-    results = []
-    for rank, reg in FACTOR_GRID:
-        errors = []
-        for k in range(FOLDS):
-            fit_rows = train.filter(F.col("fold") != k)
-            val = train.filter(F.col("fold") == k)
-            model = FactorModel.fit(fit_rows, f"{scratch}/r{rank}_g{reg}_f{k}", rank=rank, reg=reg)
-            scored = model.predict(val)
-            errors.append(scored.agg(_mae(scored, "rating")).first()[0])
-        results.append((rank, reg, sum(errors) / FOLDS))
+    train = (train.withColumn("fold", F.col("bucket") % FOLDS).select("user_id", "isbn", "rating", "fold")
+             .persist())
+    ids = (feats.dense_index(train, "user_id", "uid").persist(),
+           feats.dense_index(train, "isbn", "iid").persist())
+
+    def fold_error(task: tuple[int, float, int]) -> float:
+        rank, reg, k = task
+        model = FactorModel.fit(train.filter(F.col("fold") != k), None, rank=rank, reg=reg, ids=ids)
+        scored = model.predict(train.filter(F.col("fold") == k))
+        error = scored.agg(_mae(scored, "rating")).first()[0]
+        model.release()
+        return error
+
+    tasks = [(rank, reg, k) for rank, reg in FACTOR_GRID for k in range(FOLDS)]
+    # Independent fits run as concurrent Spark jobs, like CrossValidator's parallelism.
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        errors = list(pool.map(fold_error, tasks))
+    results = [(rank, reg, sum(errors[i * FOLDS:(i + 1) * FOLDS]) / FOLDS)
+               for i, (rank, reg) in enumerate(FACTOR_GRID)]
     best = _pick(results, lambda a, b: (a[2], a[0], -a[1]) < (b[2], b[0], -b[1]))
     rows = [(r, g, v, i == best) for i, (r, g, v) in enumerate(results)]
     return spark.createDataFrame(rows, "rank int, reg double, val_mae double, chosen boolean")
