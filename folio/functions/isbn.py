@@ -45,16 +45,32 @@ def tidy_isbn(col: Column | str) -> Column:
     return F.upper(F.regexp_replace(c, _TIDY, ""))
 
 
-def isbn_key(col: Column | str) -> Column:
-    """The valid 10-character ISBN key of a raw value, or NULL."""
-    s = tidy_isbn(col)
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and use it in ``body`` (a one-element ``transform``)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _checked(key: Column) -> Column:
+    return F.when(key.rlike(_TEN) & (_weighted_sum(key, lambda i: 10 - i) % 11 == 0), key)
+
+
+def _candidate(s: Column) -> Column:
     core = F.substring(s, 4, 9)
     core_sum = _weighted_sum(core, lambda i: 10 - i)
     check = F.pmod(F.lit(0) - core_sum, F.lit(11))
     check_char = F.substring(F.lit("0123456789X"), check + 1, 1)
     sum13 = _weighted_sum(s, lambda i: F.when(i % 2 == 0, F.lit(1)).otherwise(F.lit(3)))
-    key = F.when(s.rlike(_THIRTEEN) & (sum13 % 10 == 0), F.concat(core, check_char)).otherwise(s)
-    return F.when(key.rlike(_TEN) & (_weighted_sum(key, lambda i: 10 - i) % 11 == 0), key)
+    return F.when(s.rlike(_THIRTEEN) & (sum13 % 10 == 0), F.concat(core, check_char)).otherwise(s)
+
+
+def isbn_key(col: Column | str) -> Column:
+    """The valid 10-character ISBN key of a raw value, or NULL.
+
+    The tidied text and the candidate key are each bound once, so the
+    regular expression runs once per evaluation however many check-sum
+    terms read it.
+    """
+    return _let(tidy_isbn(col), lambda s: _let(_candidate(s), _checked))
 
 
 def with_isbn_key(df: DataFrame, source: str = "isbn", out: str = "isbn_key") -> DataFrame:
