@@ -24,6 +24,7 @@ def _ratings(spark, rows):
                                        "loaded_at timestamp")
 
 
+# Made-up rating events covering each validation path.
 ROWS = [
     (1, "0306406152", 8, t(1), t(2)),
     (1, " 0-306-40615-2", 8, t(1), t(9)),      # re-delivery in another spelling

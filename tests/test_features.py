@@ -6,6 +6,7 @@ from folio.operators import features
 
 
 def test_tfidf_weights(spark):
+    # Made-up titles with known TF-IDF weights.
     books = spark.createDataFrame([("a", "Red Ring"), ("b", "red bolt"), ("c", "Red ring ring"), ("d", "")],
                                   "isbn string, title string")
     toks = features.normalize_titles(books)
