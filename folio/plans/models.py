@@ -53,8 +53,20 @@ def _mae(df: DataFrame, actual: str, predicted: str = "prediction"):
 
 # ------------------------------------------------------------- shared views
 
+def _materialized(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """A derived table written once per input under the model folder and read back.
+
+    Several jobs start from the same split ratings and training books; writing
+    them once cuts the lineage and saves recomputing the cleaning each time.
+    """
+    path = f"{model_folder(spark, root)}/{name}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_table(build(), path)
+    return spark.read.parquet(path)
+
+
 def split_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return feats.with_split(cat.ratings(spark, root))
+    return _materialized(spark, root, "split_ratings", lambda: feats.with_split(cat.ratings(spark, root)))
 
 
 def _train_test(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -64,8 +76,10 @@ def _train_test(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def _books(spark: SparkSession, root: str) -> DataFrame:
     """Training-table books with title tokens."""
-    table = feats.training_table(cat.catalogue(spark, root), cat.ratings(spark, root))
-    return feats.normalize_titles(table)
+    def build() -> DataFrame:
+        table = feats.training_table(cat.catalogue(spark, root), split_ratings(spark, root))
+        return feats.normalize_titles(table)
+    return _materialized(spark, root, "training_books", build)
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +89,7 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per rated catalogue book: split, mean-rating target and base features."""
-    t = feats.training_table(cat.catalogue(spark, root), cat.ratings(spark, root))
+    t = _books(spark, root)
     return t.select("isbn", "is_test", "y", "n_ratings", "year", "author", "publisher")
 
 
