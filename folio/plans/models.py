@@ -451,3 +451,21 @@ def personal_recommendations(spark: SparkSession, root: str) -> DataFrame:
     out = f"{model_folder(spark, root)}/recommendations"
     write_table(recs, out)
     return spark.read.parquet(out)
+
+
+def factor_model_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Test error of the factor model by the reader's number of training ratings.
+
+    Bands: ``0`` (reader unseen in training), ``1``, ``2-5``, ``6-20`` and
+    ``>20``; the bands partition the test pairs, so their counts add up to the
+    test size.
+    """
+    train, test = _train_test(spark, root)
+    activity = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_train"))
+    n = F.coalesce(F.col("n_train"), F.lit(0))
+    band = (F.when(n == 0, F.lit("0")).when(n == 1, F.lit("1")).when(n <= 5, F.lit("2-5"))
+            .when(n <= 20, F.lit("6-20")).otherwise(F.lit(">20")))
+    scored = factor_model(spark, root).predict(test.select("user_id", "isbn", "rating"))
+    banded = scored.join(activity, "user_id", "left").withColumn("band", band)
+    return banded.groupBy("band").agg(F.count(F.lit(1)).alias("n_test"), _mae(banded, "rating").alias("mae"),
+                                      F.avg("prediction").alias("mean_prediction"))

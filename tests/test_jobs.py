@@ -61,6 +61,9 @@ def test_model_gates_and_reload(spark, medium):
     assert lgate.mae == pytest.approx(linear.mae_test, abs=1e-9)
     reload = {r.model: r for r in models.model_reload_scores(spark, medium).collect()}
     assert reload["factor"].max_abs_diff <= 1e-12 and reload["linear"].max_abs_diff <= 1e-12
+    bands = models.factor_model_by_activity(spark, medium).collect()
+    assert sum(b.n_test for b in bands) == factor.n_test
+    assert {b.band for b in bands} <= {"0", "1", "2-5", "6-20", ">20"}
     preds = models.factor_model_predict(spark, medium)
     assert preds.filter(F.col("prediction").isNull() | F.isnan("prediction")
                         | ~F.col("prediction").between(1, 10)).count() == 0
