@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import quality, sharding
+from folio.llm import near_duplicates, quality, sharding
 from folio.sources.tables import read_table
 
 
@@ -20,3 +20,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Line and text counts of every document and whether it is worth keeping."""
     docs = read_table(spark, root, "documents").select("doc_id", quality.text_quality(F.col("text")).alias("q"))
     return docs.select("doc_id", "q.*")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate component of every document; its smallest document is kept."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
