@@ -80,63 +80,64 @@ def estimated_similarity(one: np.ndarray, other: np.ndarray, size: int, sizes: n
     return ((one == other).mean(axis=1) - accidental) / (1 - accidental)
 
 
-def _groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Rows of equal ``keys`` from frames that arrive sorted by them."""
+def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Frames, sorted by ``keys``, cut so that no group is split, and the groups' bounds."""
     rest = None
     for frame in frames:
         frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-        if not len(frame):
-            continue
-        changed = (frame[keys] != frame[keys].shift()).any(axis=1).to_numpy().nonzero()[0]
-        for start, end in zip(changed[:-1], changed[1:]):
-            yield frame.iloc[start:end]
-        rest = frame.iloc[changed[-1]:]
-    if rest is not None and len(rest):
-        yield rest
-
-
-def _promising(group: pd.DataFrame, best_only: bool) -> Iterator[tuple[bytes, bytes]]:
-    """Candidate pairs of one bucket, or of two blocks of a large bucket."""
-    group = group.sort_values(["part", "set_id"])
-    ids, sizes = group["set_id"].to_numpy(), group["n_shingles"].to_numpy(np.float64)
-    roots, parts = group["root"].to_numpy(), group["part"].to_numpy()
-    marks = np.frombuffer(b"".join(group["registers"]), "<u2").reshape(len(group), -1)
-    across = parts[0] != parts[-1]
-    for i in range(1, len(ids)):
-        end = np.searchsorted(parts, parts[i]) if across else i
-        if not end:
-            continue
-        near = estimated_similarity(marks[i], marks[:end], sizes[i], sizes[:end])
-        near[np.minimum(sizes[i], sizes[:end]) * 100 < SIMILAR_PERCENT * np.maximum(sizes[i], sizes[:end])] = 0
-        if best_only:
-            found = [near.argmax()]
-        else:
-            found = np.flatnonzero(roots[:end] != roots[i])
-        for j in found:
-            if near[j] * 100 >= SIMILAR_PERCENT - 100 * SLACK:
-                yield min(ids[i], ids[j]), max(ids[i], ids[j])
+        if len(frame):
+            values = frame[keys].to_numpy()
+            starts = np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1)))
+            yield frame.iloc[:starts[-1]], starts
+            rest = frame.iloc[starts[-1]:]
+    if rest is not None:
+        yield rest, np.array([0, len(rest)])
+
+
+def _promising(frame: pd.DataFrame, bounds: np.ndarray, best_only: bool) -> Iterator[tuple[bytes, bytes]]:
+    """Candidate pairs of buckets, or of pairs of blocks of large buckets."""
+    ids, sizes = frame["set_id"].to_numpy(), frame["n_shingles"].to_numpy(np.float64)
+    roots, parts, bands = (frame[c].to_numpy() for c in ("root", "part", "band"))
+    marks = np.frombuffer(b"".join(frame["registers"]), "<u2").reshape(len(frame), REGISTERS)
+    for start, stop in zip(bounds[:-1], bounds[1:]):
+        inside = parts[start] == parts[stop - 1]
+        first_block = stop if inside else start + np.searchsorted(parts[start:stop], parts[stop - 1])
+        for i in range(start + 1 if inside else first_block, stop):
+            end = min(i, first_block)
+            near = estimated_similarity(marks[i], marks[start:end], sizes[i], sizes[start:end])
+            good = near * 100 >= SIMILAR_PERCENT - 100 * SLACK
+            if best_only:
+                found = [near.argmax()] if good.any() else ()
+            else:
+                found = np.flatnonzero(good & (roots[start:end] != roots[i]))
+                earlier = slice(0, bands[i] * BAND)
+                same = (marks[start + found, earlier] == marks[i, earlier]).reshape(len(found), bands[i], BAND)
+                found = found[~same.all(axis=2).any(axis=1)]
+            for j in found:
+                yield min(ids[i], ids[start + j]), max(ids[i], ids[start + j])
 
 
 def _candidates(members: DataFrame, best_only: bool) -> DataFrame:
     """Distinct promising pairs of all buckets.
 
     A bucket of more than ``BLOCK`` sets is cut into blocks, and each pair of
-    blocks is a group of its own, so no task holds a whole large bucket.
+    blocks is a group of its own, so no task holds a whole large bucket. When
+    all pairs are wanted, a pair comes from the first band that its sets share.
     """
     cells = (members.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
              .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     "part", "set_id", "n_shingles", "registers", "root"))
+                     "part", "band", "set_id", "n_shingles", "registers", "root"))
     keys = ["bucket", "low", "high"]
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(frames, keys):
-            found = set(_promising(group, best_only)) if len(group) > 1 else ()
+        for frame, bounds in _whole_groups(frames, keys):
+            found = set(_promising(frame, bounds, best_only)) if len(frame) > 1 else ()
             if found:
                 yield pd.DataFrame(list(found), columns=["a", "b"])
 
-    return (cells.repartition(*keys).sortWithinPartitions(*keys)
+    return (cells.repartition(*keys).sortWithinPartitions(*keys, "part", "set_id")
             .mapInPandas(pairs, "a binary, b binary").distinct())
 
 
@@ -192,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * 2 + 1, BAND * 2))
                       for k in range(0, REGISTERS, BAND)])
-    banded = nodes.select("set_id", F.explode(bands).alias("bucket"))
+    banded = nodes.select("set_id", F.posexplode(bands).alias("band", "bucket"))
     shared = staged(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets")
     members = staged(banded.join(shared, "bucket"), "members")
     involved = members.select("set_id").distinct()
@@ -208,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     roots = component_roots(links)
 
     grouped = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "bucket", "n", "set_id", F.coalesce("root", "set_id").alias("root"))
+        "bucket", "band", "n", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
         "low != high").select("bucket")
     rest = _candidates(grouped.join(mixed, "bucket", "left_semi").join(sketched, "set_id"), best_only=False)
