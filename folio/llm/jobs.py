@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import near_duplicates, quality, sharding
+from folio.llm import near_duplicates, quality, repeats, sharding
 from folio.sources.tables import read_table
 
 
@@ -26,3 +26,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every document; its smallest document is kept."""
     groups = near_duplicates.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses to passages that an earlier document has."""
+    return repeats.remove_repeats(read_table(spark, root, "documents"))
