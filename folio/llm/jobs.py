@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import near_duplicates, quality, repeats, sharding
+from folio.llm import decontamination, near_duplicates, quality, repeats, sharding, token_counts, token_files
+from folio.llm.storage import new_folder
 from folio.sources.tables import read_table
 
+CONTEXT_TOKENS = 1024
+END_ID = 2
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """Path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Eight shards of near-equal bytes, equal texts together."""
@@ -31,3 +42,23 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses to passages that an earlier document has."""
     return repeats.remove_repeats(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain benchmark items, and which."""
+    return decontamination.find_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files and read back where each one lies."""
+    files = token_files.write_tokens(read_table(spark, root, "documents"), new_folder(spark, "tokens"),
+                                     tokenizer_file(), END_ID)
+    return token_files.read_tokens(files)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context."""
+    docs = read_table(spark, root, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_counts.token_counter(docs, tokenizer_file()).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
