@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import decontamination, near_duplicates, quality, repeats, sharding, token_counts, token_files
+from folio.llm import decontamination, main_text, near_duplicates, quality, repeats, sharding, token_counts, token_files
 from folio.llm.storage import new_folder
 from folio.sources.tables import read_table
 
@@ -62,3 +62,9 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           token_counts.token_counter(docs, tokenizer_file()).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
