@@ -9,14 +9,14 @@ confirmed on the full sets.
 
 Not all pairs of a bucket are confirmed. First every set is paired with its
 most similar earlier neighbour in each bucket, which joins most of a group
-with as many pairs as sets. Then all promising pairs between different groups
-are tried, so no link between two groups is missed.
+with as many pairs as sets. Then the buckets that still hold several groups try
+all promising pairs between these, and report the links that join them.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -94,10 +94,13 @@ def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[t
         yield rest, np.array([0, len(rest)])
 
 
-def _promising(frame: pd.DataFrame, bounds: np.ndarray, best_only: bool) -> Iterator[tuple[bytes, bytes]]:
-    """Candidate pairs of buckets, or of pairs of blocks of large buckets."""
-    ids, sizes = frame["set_id"].to_numpy(), frame["n_shingles"].to_numpy(np.float64)
-    roots, parts, bands = (frame[c].to_numpy() for c in ("root", "part", "band"))
+def _buckets(frame: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every set with the range of earlier sets of its bucket, and their similarity if it is promising, else 0.
+
+    In a group made of two blocks of a large bucket, the earlier sets are those
+    of the other block.
+    """
+    sizes, parts = frame["n_shingles"].to_numpy(np.float64), frame["part"].to_numpy()
     marks = np.frombuffer(b"".join(frame["registers"]), "<u2").reshape(len(frame), REGISTERS)
     for start, stop in zip(bounds[:-1], bounds[1:]):
         inside = parts[start] == parts[stop - 1]
@@ -105,35 +108,51 @@ def _promising(frame: pd.DataFrame, bounds: np.ndarray, best_only: bool) -> Iter
         for i in range(start + 1 if inside else first_block, stop):
             end = min(i, first_block)
             near = estimated_similarity(marks[i], marks[start:end], sizes[i], sizes[start:end])
-            good = near * 100 >= SIMILAR_PERCENT - 100 * SLACK
-            if best_only:
-                found = [near.argmax()] if good.any() else ()
-            else:
-                found = np.flatnonzero(good & (roots[start:end] != roots[i]))
-                earlier = slice(0, bands[i] * BAND)
-                same = (marks[start + found, earlier] == marks[i, earlier]).reshape(len(found), bands[i], BAND)
-                found = found[~same.all(axis=2).any(axis=1)]
-            for j in found:
-                yield min(ids[i], ids[start + j]), max(ids[i], ids[start + j])
+            near[near * 100 < SIMILAR_PERCENT - 100 * SLACK] = 0
+            yield i, np.arange(start, end), near
+
+
+def _best_pairs(frame: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Each set with its most similar earlier neighbour in every bucket."""
+    ids = frame["set_id"].to_numpy()
+    for i, others, near in _buckets(frame, bounds):
+        best = near.argmax()
+        if near[best]:
+            yield min(ids[i], ids[others[best]]), max(ids[i], ids[others[best]])
+
 
+def _missing_links(frame: pd.DataFrame, bounds: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Confirmed links that join sets whose roots differ, until none is left in a bucket.
 
-def _candidates(members: DataFrame, best_only: bool) -> DataFrame:
-    """Distinct promising pairs of all buckets.
+    All promising pairs between different roots are tried, but only those that
+    are linked leave the task, and two roots are linked once.
+    """
+    ids, roots, shingles = (frame[c].to_numpy() for c in ("set_id", "root", "shingles"))
+    _, roots = np.unique(roots, return_inverse=True)
+    for i, others, near in _buckets(frame, bounds):
+        open_ = np.flatnonzero((near > 0) & (roots[others] != roots[i]))
+        for j in others[open_[np.argsort(-near[open_])]]:
+            if roots[j] != roots[i] and _similar(shingles[i], shingles[j]):
+                roots[roots == roots[j]] = roots[i]
+                yield min(ids[i], ids[j]), max(ids[i], ids[j])
+
+
+def _pairs(members: DataFrame, search: Callable) -> DataFrame:
+    """Distinct pairs that ``search`` finds in the buckets.
 
     A bucket of more than ``BLOCK`` sets is cut into blocks, and each pair of
-    blocks is a group of its own, so no task holds a whole large bucket. When
-    all pairs are wanted, a pair comes from the first band that its sets share.
+    blocks is a group of its own, so no task holds a whole large bucket.
     """
     cells = (members.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
              .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     "part", "band", "set_id", "n_shingles", "registers", "root"))
+             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+             .drop("n", "blocks", "other"))
     keys = ["bucket", "low", "high"]
 
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, bounds in _whole_groups(frames, keys):
-            found = set(_promising(frame, bounds, best_only)) if len(frame) > 1 else ()
+            found = set(search(frame, bounds)) if len(frame) > 1 else ()
             if found:
                 yield pd.DataFrame(list(found), columns=["a", "b"])
 
@@ -141,17 +160,19 @@ def _candidates(members: DataFrame, best_only: bool) -> DataFrame:
             .mapInPandas(pairs, "a binary, b binary").distinct())
 
 
+def _similar(one: bytes, other: bytes) -> bool:
+    """Whether two full sets are similar enough."""
+    one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        verdicts = []
-        for one, other in zip(left, right):
-            one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            verdicts.append(100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both))
-        return pd.Series(verdicts, dtype=bool)
+        return pd.Series([_similar(*pair) for pair in zip(left, right)], dtype=bool)
 
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
@@ -193,7 +214,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("registers", k * 2 + 1, BAND * 2))
                       for k in range(0, REGISTERS, BAND)])
-    banded = nodes.select("set_id", F.posexplode(bands).alias("band", "bucket"))
+    banded = nodes.select("set_id", F.explode(bands).alias("bucket"))
     shared = staged(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "buckets")
     members = staged(banded.join(shared, "bucket"), "members")
     involved = members.select("set_id").distinct()
@@ -203,17 +224,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = staged(_full_sets(texts.join(holders, F.col("id").eqNullSafe(F.col("first")))), "sets")
 
-    near = members.join(sketched, "set_id").withColumn("root", F.col("set_id"))
-    tried = staged(_candidates(near, best_only=True), "pairs")
-    links = staged(_confirmed(tried, sets), "links")
+    near = members.join(sketched, "set_id")
+    links = staged(_confirmed(_pairs(near, _best_pairs), sets), "links")
     roots = component_roots(links)
 
     grouped = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "bucket", "band", "n", "set_id", F.coalesce("root", "set_id").alias("root"))
+        "bucket", "n", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter(
         "low != high").select("bucket")
-    rest = _candidates(grouped.join(mixed, "bucket", "left_semi").join(sketched, "set_id"), best_only=False)
-    more = staged(_confirmed(rest.join(tried, ["a", "b"], "left_anti"), sets), "links")
+    rest = grouped.join(mixed, "bucket", "left_semi").join(sketched, "set_id").join(sets, "set_id")
+    more = staged(_pairs(rest, _missing_links), "links")
     roots = component_roots(links.union(more))
 
     linked = nodes.join(roots, F.col("set_id") == F.col("node"), "left").select(
