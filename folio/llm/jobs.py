@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import decontamination, main_text, near_duplicates, quality, repeats, sharding, token_counts, token_files
+from folio.llm import decontamination, main_text, near_duplicates, quality, repeats, sharding, token_counts, token_files, toxicity
 from folio.llm.storage import new_folder
 from folio.sources.tables import read_table
 
@@ -68,3 +68,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees a third of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, root, "labels").filter(~held_out).select("doc_id", "toxic")
+    model = toxicity.train(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
