@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import decontamination, main_text, near_duplicates, quality, repeats, sharding, token_counts, token_files, toxicity
+from folio.llm import decontamination, main_text, near_duplicates, packing, quality, repeats, sharding, token_counts, token_files, tokens, toxicity
 from folio.llm.storage import new_folder
 from folio.sources.tables import read_table
 
@@ -78,3 +78,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Training batches of all documents."""
+    return pack_texts(read_table(spark, root, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Batches of the token sequences of ``docs``."""
+    return packing.pack(docs.select("doc_id", tokens.token_length(F.col("text"), tokenizer_file()).alias("n_tokens")))

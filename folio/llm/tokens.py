@@ -8,6 +8,9 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 1 << 19
@@ -59,6 +62,11 @@ class PieceTokenizer:
         pieces = self.pieces(text)
         return self.pack(self.whole(text)) if pieces is None else b"".join(map(self.packed, pieces))
 
+    def length(self, text: str) -> int:
+        """Number of tokens of a whole text, without special ones."""
+        pieces = self.pieces(text)
+        return len(self.whole(text)) if pieces is None else sum(map(self.count, pieces))
+
     def _cached(self, result: Callable[[list[int]], object]) -> Callable[[str], object]:
         """Function of a piece that remembers ``result`` of recent pieces' ids."""
         tokenize = self.tokenizer.model.tokenize
@@ -78,3 +86,14 @@ def _byte_letters() -> dict[int, int]:
 def piece_tokenizer(path: str) -> PieceTokenizer:
     """One tokenizer for each worker process and file."""
     return PieceTokenizer(path)
+
+
+def token_length(text: Column, path: str) -> Column:
+    """Number of tokens of a text column in one pass; null and empty texts have none."""
+
+    @F.pandas_udf("long")
+    def length(texts: pd.Series) -> pd.Series:
+        tokenizer = piece_tokenizer(path)
+        return pd.Series([tokenizer.length(t or "") for t in texts], dtype="int64")
+
+    return length(text)
