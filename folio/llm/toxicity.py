@@ -193,7 +193,7 @@ def typical_words(bags: list[list[str]], toxic: np.ndarray) -> dict[str, int]:
 
     clean, bad = (Counter(s for b, t in zip(bags, toxic) if t == side for s in {s for w in b for s in stems(w)})
                   for side in (False, True))
-    share = toxic.mean()
+    share = sum(toxic) / max(1, len(toxic))
 
     def surprise(stem: str) -> float:
         yes, no = bad[stem], clean[stem]
