@@ -32,6 +32,8 @@ class PieceTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # Pieces are remembered here, so the model needn't do so too.
+        getattr(self.tokenizer.model, "_resize_cache", lambda size: None)(0)
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         pre = settings.get("pre_tokenizer") or {}
@@ -69,10 +71,16 @@ class PieceTokenizer:
 
     def _cached(self, result: Callable[[list[int]], object]) -> Callable[[str], object]:
         """Function of a piece that remembers ``result`` of recent pieces' ids."""
-        tokenize = self.tokenizer.model.tokenize
-        letters = _byte_letters()
-        return lru_cache(CACHED_PIECES)(lambda piece: result(
-            [t.id for t in tokenize(piece.encode("utf-8").decode("latin-1").translate(letters))]))
+        tokenize, letters = self.tokenizer.model.tokenize, _byte_letters()
+
+        def ids(piece: str) -> object:
+            if piece.isascii() and piece.isprintable():
+                written = piece.replace(" ", chr(letters[32]))
+            else:
+                written = piece.encode("utf-8").decode("latin-1").translate(letters)
+            return result([token.id for token in tokenize(written)])
+
+        return lru_cache(CACHED_PIECES)(ids)
 
 
 def _byte_letters() -> dict[int, int]:

@@ -194,8 +194,9 @@ def test_quality_counts(text):
 
 
 def test_quality_verdicts(spark, odd_docs):
-    good = "\n".join(" ".join(f"Word{k} of line{k} met thing{n * k} and item{n + 9 * k}." for n in range(5)) for k in range(1, 6))
-    menu = "\n".join("Home | News | Sport | About us | Contact" + str(k) for k in range(40))
+    numbers = iter(range(1000))
+    good = "\n".join(" ".join(f"word{next(numbers)}" for _ in range(15)) + "." for _ in range(6))
+    menu = "\n".join(f"Home{k} | News{k} | Sport{k} | About{k} | Contact{k}" for k in range(40))
     docs = spark.createDataFrame([(1, good), (2, menu), (3, good + "\nHome | News | Sport | About | Help | Contact")],
                                  "doc_id int, text string")
     rows = {r[0]: r[1] for r in docs.select("doc_id", quality.cleaned_text(F.col("text")).alias("q")).collect()}
