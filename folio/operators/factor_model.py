@@ -21,19 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.features import dense_index
+from folio.operators.groups import with_group_stats
 from folio.session import checkpoint_root
 from folio.sources.tables import read_text_file, write_table, write_text_file
 
 BOOK_SHRINK = 10
 USER_SHRINK = 15
-BLOCKS = 8
+RATINGS_A_BLOCK = 250_000
+LEAST_BLOCKS = 8
 
 
 class FactorModel:
     """Global mean, shrunk biases, id maps and ALS factors of one fit."""
 
     SETTINGS = {"rank": 10, "reg": 0.1, "max_iter": 10, "seed": 42, "book_shrink": BOOK_SHRINK,
-                "user_shrink": USER_SHRINK, "blocks": BLOCKS}
+                "user_shrink": USER_SHRINK, "ratings_a_block": RATINGS_A_BLOCK}
 
     def __init__(self, mu: float, lo: float, hi: float, user_bias: DataFrame, book_bias: DataFrame,
                  als: ALSModel):
@@ -50,7 +52,7 @@ class FactorModel:
         book = (train.groupBy("isbn")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("s"))
                 .select("isbn", "n", (F.col("s") / (F.col("n") + BOOK_SHRINK)).alias("bias")))
-        user = (train.join(book.select("isbn", F.col("bias").alias("bb")), "isbn")
+        user = (with_group_stats(train, book.withColumnRenamed("bias", "bb"), ["isbn"], ["bb"])
                 .groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.col("rating") - F.lit(mu) - F.col("bb")).alias("s"))
@@ -85,8 +87,10 @@ class FactorModel:
         residual = (train.join(users.select("user_id", "uid", F.col("bias").alias("bu")), "user_id")
                     .join(books.select("isbn", "iid", F.col("bias").alias("bi")), "isbn")
                     .select("uid", "iid", (F.col("rating") - F.lit(mu) - F.col("bu") - F.col("bi")).alias("r")))
+        ratings = users.agg(F.sum("n")).first()[0] or 0
+        blocks = max(LEAST_BLOCKS, ratings // RATINGS_A_BLOCK)
         als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="uid", itemCol="iid",
-                  ratingCol="r", coldStartStrategy="nan", numUserBlocks=BLOCKS, numItemBlocks=BLOCKS,
+                  ratingCol="r", coldStartStrategy="nan", numUserBlocks=blocks, numItemBlocks=blocks,
                   checkpointInterval=5, nonnegative=False, implicitPrefs=False)
         model = als.fit(residual)
         if folder is None:
@@ -104,7 +108,8 @@ class FactorModel:
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
         meta = json.loads(read_text_file(spark, f"{folder}/meta.json"))
         return cls(meta["mu"], meta["lo"], meta["hi"], spark.read.parquet(f"{folder}/user_bias"),
-                   spark.read.parquet(f"{folder}/book_bias"), ALSModel.load(f"{folder}/als"))
+                   spark.read.parquet(f"{folder}/book_bias"),
+                   ALSModel.read().session(spark).load(f"{folder}/als"))
 
     # ------------------------------------------------------------ predict
     def predict(self, pairs: DataFrame, out: str = "prediction") -> DataFrame:

@@ -107,7 +107,7 @@ def scoring_pipeline(reg: float = DEFAULT_REG) -> Pipeline:
                                outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="y", predictionCol="prediction",
                           regParam=reg, elasticNetParam=0.0, standardization=False,
-                          maxIter=200, tol=1e-9)
+                          maxIter=200, tol=1e-9, solver="l-bfgs")
     return Pipeline(stages=[onehot, assemble, lr])
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from folio.functions.isbn import with_isbn_key
 from folio.functions.text import name_key
 from folio.operators import cleaning, distribution, moments, upsert
+from folio.operators.groups import with_group_stats
 from folio.sources import csv
 from folio.sources.tables import fingerprint, job_folder, read_table, write_table
 
@@ -142,16 +143,25 @@ def book_rating_shape(spark: SparkSession, root: str, min_ratings: int = 10) ->
 
 
 def _rated_in_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return ratings(spark, root).join(catalogue(spark, root), "isbn")
+    """Catalogue books with each of their ratings and its number ``n`` of occurrences."""
+    counted = ratings(spark, root).groupBy("isbn", "rating").agg(F.count(F.lit(1)).alias("n"))
+    return (counted.join(catalogue(spark, root), "isbn").withColumn("publisher_key", name_key("publisher"))
+            .withColumn("decade", (F.col("year") - F.col("year") % 10).cast("int")))
 
 
 def publisher_rating_moments(spark: SparkSession, root: str) -> DataFrame:
     """Rating moments per publisher; case and spacing variants are one publisher."""
-    rows = _rated_in_catalogue(spark, root).withColumn("publisher_key", name_key("publisher"))
-    s = moments.shape(rows, "rating", ["publisher_key"])
+    s = moments.shape(_rated_in_catalogue(spark, root), "rating", ["publisher_key"], weight="n")
     return s.select("publisher_key", "n", "mean", "m2", "skewness", "kurtosis")
 
 
+def publisher_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean clean rating per publisher and publication decade, with its books and ratings."""
+    return _rated_in_catalogue(spark, root).groupBy("publisher_key", "decade").agg(
+        F.countDistinct("isbn").alias("n_books"), F.sum("n").alias("n_ratings"),
+        (F.sum(F.col("rating") * F.col("n")) / F.sum("n")).alias("mean_rating"))
+
+
 def author_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per author: catalogue books, their clean ratings and the mean rating."""
     per_book = ratings(spark, root).groupBy("isbn").agg(F.count(F.lit(1)).alias("n"),
@@ -259,8 +269,8 @@ def weekly_active_readers(spark: SparkSession, root: str) -> DataFrame:
 def item_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     """Each clean rating next to its book's mean rating over all readers (the regression target)."""
     rt = ratings(spark, root)
-    means = rt.groupBy("isbn").agg(F.avg("rating").alias("book_mean"))
-    return rt.join(means, "isbn").select("user_id", "isbn", "rating", "book_mean")
+    means = rt.groupBy("isbn").agg(F.avg("rating").alias("book_mean"), F.count(F.lit(1)).alias("n"))
+    return with_group_stats(rt, means, ["isbn"], ["book_mean"]).select("user_id", "isbn", "rating", "book_mean")
 
 
 def item_rating_count(spark: SparkSession, root: str) -> DataFrame:

@@ -16,13 +16,15 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.util import JavaMLReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio.operators import features as feats
 from folio.operators import linear_model as lin
 from folio.operators.factor_model import FactorModel
+from folio.operators.recommendations import recommend
 from folio.plans import catalogue as cat
 from folio.sources import csv
 from folio.sources.tables import fingerprint, job_folder, path_exists, write_table, write_text_file
@@ -297,7 +299,7 @@ def mean_rating_model_gate(spark: SparkSession, root: str) -> DataFrame:
     linear_model(spark, root)
     folder = _ensure_holdout(spark, root)
     fresh = spark.newSession()
-    scorer = PipelineModel.load(f"{model_folder(spark, root)}/linear/scorer")
+    scorer = JavaMLReader(PipelineModel).session(fresh).load(f"{model_folder(spark, root)}/linear/scorer")
     schema = T.StructType([T.StructField(c, T.IntegerType() if c.endswith("_index") else T.DoubleType())
                            for c in lin.FEATURE_COLUMNS] + [T.StructField("y", T.DoubleType())])
     held = csv.read_csv_by_position(fresh, f"{folder}/features_test", schema)
@@ -314,7 +316,7 @@ def model_reload_scores(spark: SparkSession, root: str) -> DataFrame:
     steps, scorer = linear_model(spark, root)
     fresh = spark.newSession()
     factor2 = FactorModel.load(fresh, f"{model_folder(spark, root)}/factor")
-    scorer2 = PipelineModel.load(f"{model_folder(spark, root)}/linear/scorer")
+    scorer2 = JavaMLReader(PipelineModel).session(fresh).load(f"{model_folder(spark, root)}/linear/scorer")
     a = factor.predict(pairs).select("user_id", "isbn", F.col("prediction").alias("p1"))
     b = factor2.predict(pairs).select("user_id", "isbn", F.col("prediction").alias("p2"))
     fdiff = a.join(b, ["user_id", "isbn"]).agg(
@@ -393,66 +395,31 @@ def linear_model_search(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------- recommendations
 
-def recommend(spark: SparkSession, model: FactorModel, catalogue: DataFrame, events: DataFrame,
-              n: int = TOP_N, first_k: int = 50, growth: int = 8) -> DataFrame:
-    """Top ``n`` catalogue books per training reader among books they have no event for.
-
-    Scoring every reader against every book is a cross product, so
-    candidates come from three bounded sources: the reader's best books by
-    the factor term (ALS top-k), the books with the largest bias, and the
-    smallest-ISBN catalogue books the model has never seen (they all score
-    mu + b_user). Candidates are rescored exactly with the model, so a listed
-    score is the prediction for that pair. Readers left with fewer than
-    ``n`` candidates after removing their own books get another round with
-    ``growth`` times more; once k covers every book the round is exhaustive.
-    """
-    books = model.book_bias
-    n_items = books.count()
-    known = catalogue.select("isbn").join(books.select("isbn"), "isbn", "left_anti")
-    n_unknown = known.count()
-    seen = events.select("user_id", "isbn").distinct()
-    in_catalogue = catalogue.select("isbn")
-    pending = model.user_bias.select("user_id", "uid")
-    done = None
-    k = first_k
-    while True:
-        top_als = (model.als.recommendForUserSubset(pending.select("uid"), min(k, n_items))
-                   .select("uid", F.explode("recommendations").alias("r"))
-                   .select("uid", F.col("r.iid").alias("iid"))
-                   .join(books.select("iid", "isbn"), "iid").join(pending, "uid")
-                   .select("user_id", "isbn"))
-        biased = [r["isbn"] for r in books.orderBy(F.col("bias").desc(), "isbn").limit(k).collect()]
-        unseen = [r["isbn"] for r in known.orderBy("isbn").limit(k).collect()]
-        fixed = pending.select("user_id", F.explode(F.array(*[F.lit(x) for x in biased + unseen]
-                                                             or [F.lit(None).cast("string")])).alias("isbn"))
-        cands = (top_als.unionByName(fixed).filter(F.col("isbn").isNotNull()).distinct()
-                 .join(in_catalogue, "isbn", "left_semi")
-                 .join(seen, ["user_id", "isbn"], "left_anti"))
-        scored = model.predict(cands, out="score")
-        w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("isbn").asc())
-        ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
-        ranked = ranked.select("user_id", "rank", "isbn", "score").cache()
-        counts = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("got"))
-        exhaustive = k >= n_items and k >= n_unknown
-        short = pending.join(counts.filter(F.col("got") >= n), "user_id", "left_anti")
-        finished = ranked if exhaustive else ranked.join(short.select("user_id"), "user_id", "left_anti")
-        done = finished if done is None else done.unionByName(finished)
-        if exhaustive or short.limit(1).count() == 0:
-            break
-        pending = short
-        k *= growth
-    return done
-
-
 def personal_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Ten best-scoring unseen catalogue books per training reader; writes the table."""
     model = factor_model(spark, root)
-    recs = recommend(spark, model, cat.catalogue(spark, root), cat.events(spark, root))
+    recs = recommend(model, cat.catalogue(spark, root), cat.events(spark, root), TOP_N)
     out = f"{model_folder(spark, root)}/recommendations"
     write_table(recs, out)
     return spark.read.parquet(out)
 
 
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the catalogue that anyone's list holds, and readers with a short list."""
+    if not path_exists(spark, f"{model_folder(spark, root)}/recommendations/_SUCCESS"):
+        personal_recommendations(spark, root)
+    recs = spark.read.parquet(f"{model_folder(spark, root)}/recommendations")
+    books = cat.catalogue(spark, root).agg(F.count(F.lit(1)).alias("catalogue_books"))
+    listed = recs.agg(F.countDistinct("isbn").alias("recommended_books"))
+    lists = (_train_test(spark, root)[0].select("user_id").distinct()
+             .join(recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("listed")), "user_id", "left")
+             .agg(F.count(F.lit(1)).alias("readers"),
+                  F.count(F.when(F.coalesce("listed", F.lit(0)) < TOP_N, 1)).alias("short_readers")))
+    return books.crossJoin(listed).crossJoin(lists).select(
+        "catalogue_books", "recommended_books",
+        (F.col("recommended_books") / F.col("catalogue_books")).alias("coverage"), "readers", "short_readers")
+
+
 def factor_model_by_activity(spark: SparkSession, root: str) -> DataFrame:
     """Test error of the factor model by the reader's number of training ratings.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import distribution, moments
+from folio.operators.cleaning import clean_ratings
 from folio.sources.tables import read_table
 
 BY = ["sample_id"]
@@ -77,3 +78,17 @@ def daily_sample_moments(spark: SparkSession, root: str) -> DataFrame:
     m = moments.moments(obs, "value", ["sample_id", "day"], 2)
     return m.select("sample_id", "day", "n",
                     F.when(F.col("n") > 0, F.col("mean")).alias("mean"), "m2")
+
+
+def whole_sample_report(spark: SparkSession, root: str) -> DataFrame:
+    """Moments and shape of whole columns, each taken as one sample without groups."""
+    counted = read_table(spark, root, "value_counts").select("value", "n")
+    samples = [("observations", _observations(spark, root), "value", None),
+               ("ratings", clean_ratings(read_table(spark, root, "book_ratings")), "rating", None),
+               ("frequencies", counted, "value", "n")]
+    reports = []
+    for name, rows, value, weight in samples:
+        finite = rows.filter(F.abs(F.col(value).cast("double")) < float("inf"))
+        s = moments.shape(finite, value, [], weight)
+        reports.append(s.select(F.lit(name).alias("sample"), "n", "mean", "m2", "m3", "m4", "skewness", "kurtosis"))
+    return reports[0].union(reports[1]).union(reports[2])

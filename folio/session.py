@@ -17,12 +17,15 @@ OUTPUT_DIR_CONF = "spark.folio.outputDir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "folio", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "folio", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Session with adaptive execution, UTC time and Arrow enabled, UI off."""
+    """Session with adaptive execution, UTC time and Arrow enabled, UI off.
+
+    Without ``shuffle_partitions`` Spark's own setting stands, and adaptive
+    execution merges small partitions.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -31,6 +34,8 @@ def build_session(master: str = "local[*]", app: str = "folio", shuffle_partitio
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -71,7 +71,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
-    """Short digest of the input tables' file names, sizes and times.
+    """Short digest of the names, sizes and times of the input tables' files, nested ones too.
 
     Model folders and job outputs are keyed by it, so a job that reads a
     saved model knows the model was fitted on the same inputs.
@@ -82,10 +82,11 @@ def fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
         if not fs.exists(jpath):
             digest.update(f"{name}:missing".encode())
             continue
-        statuses = fs.listStatus(jpath)
-        for status in sorted(statuses, key=lambda s: s.getPath().toString()):
-            digest.update(
-                f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}".encode())
+        files, found = fs.listFiles(jpath, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
     return digest.hexdigest()[:16]
 
 
