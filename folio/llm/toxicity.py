@@ -242,18 +242,19 @@ def fit(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     return model
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-          texts_a_class: int = TEXTS_A_CLASS) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", texts_a_class: int = TEXTS_A_CLASS) -> ToxicityModel:
     """Model from at most ``texts_a_class`` toxic and as many clean texts.
 
-    Which rows of a larger table serve is settled by a hash of their ids. Rows
-    without a label or text are left out.
+    Which labels of a larger table serve is settled by a hash of their ids, so
+    that only these texts travel. Rows without a label or text are left out.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"),
-                           F.xxhash64(id_col).alias("place")).filter("text is not null")
-    chosen = [rows.filter(F.col("label") == label).orderBy("place", "text").limit(texts_a_class).select("text", "label")
+    marks = labels.select(F.col(id_col).alias("marked"), F.col(label_col).cast("int").alias("label"))
+    chosen = [marks.filter(F.col("label") == label).orderBy(F.xxhash64("marked"), "marked").limit(texts_a_class)
               for label in (0, 1)]
-    found = chosen[0].union(chosen[1]).collect()
+    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
+             .join(F.broadcast(chosen[0].union(chosen[1])), F.col("id") == F.col("marked"))
+             .select("text", "label").collect())
     return fit([r["text"] for r in found], [r["label"] == 1 for r in found])
 
 

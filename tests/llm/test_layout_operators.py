@@ -139,7 +139,7 @@ def labelled_texts(number):
 def test_toxicity_on_held_out_texts(spark):
     texts = labelled_texts(900)
     frame = spark.createDataFrame(texts[:600], "doc_id long, text string, toxic int")
-    scores = toxicity.Scorer(model := toxicity.train(frame)).scores([t for _, t, _ in texts[600:]])
+    scores = toxicity.Scorer(model := toxicity.train(frame, frame)).scores([t for _, t, _ in texts[600:]])
     assert ((scores >= 0.7) == [bool(y) for *_, y in texts[600:]]).mean() > 0.98
     spelled = toxicity.Scorer(model).scores(["ba ke grumxpfh li", "ba z w o c k e l li", "mo sch-nyrx ra", "ba ke li mo", "", None])
     assert (spelled[:3] > 0.5).all() and (spelled[3:] < 0.3).all()
