@@ -162,7 +162,7 @@ def kernel_density(df: DataFrame, value: str, by: list[str], points: int = GRID_
     m = moments(df, value, by, 2)
     sd = F.sqrt(F.col("m2") * F.col("n") / (F.col("n") - 1))
     params = (m.filter((F.col("n") >= 2) & (F.col("max") > F.col("min")))
-              .select(*by, "n", F.col("min").alias("lo"),
+              .select(*by, "n", F.col("min").alias("lo"), F.col("max").alias("hi"),
                       ((F.col("max") - F.col("min")) / F.lit(points - 1)).alias("step"),
                       (sd * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")))
     freq = frequencies(df, value, by).withColumnRenamed("n", "cnt")
@@ -173,9 +173,9 @@ def kernel_density(df: DataFrame, value: str, by: list[str], points: int = GRID_
                .groupBy(*by, "point")
                .agg(F.sum(F.col("cnt") * F.exp(-z * z / 2)).alias("s"),
                     F.first("n").alias("n"), F.first("h").alias("h"),
-                    F.first("lo").alias("lo"), F.first("step").alias("step")))
+                    F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.first("step").alias("step")))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    x = F.when(F.col("point") == points - 1, F.col("lo") + F.col("step") * (points - 1)) \
+    x = F.when(F.col("point") == points - 1, F.col("hi")) \
         .otherwise(F.col("lo") + F.col("point") * F.col("step"))
     return contrib.select(*by, F.col("point").cast("int").alias("point"), x.alias("x"),
                           (F.col("s") / norm).alias("density"))

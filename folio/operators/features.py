@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.numeric import md5_bucket
 from folio.functions.text import tokens as text_tokens
+from folio.session import checkpoint_root
 
 TEST_BUCKETS = 20
 SEED = "42"
@@ -123,15 +124,17 @@ def dense_index(values: DataFrame, col: str, out: str = "index") -> DataFrame:
     Values are range-partitioned and sorted within partitions; each row's
     position in its partition comes from ``monotonically_increasing_id`` and
     each partition's offset from the counts of the partitions before it.
-    Callers write the result once, so every later read sees the same numbers.
     """
     distinct = values.select(col).filter(F.col(col).isNotNull()).distinct()
     ordered = (distinct.repartitionByRange(col).sortWithinPartitions(col)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Both reads below must see the same partitions, so these are stored first.
+    checkpoint_root(values.sparkSession)
+    ordered = ordered.checkpoint()
     # One row per partition; the offsets window therefore never sees more
-    # rows than there are partitions, and the range exchange is shared.
+    # rows than there are partitions.
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     off = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
