@@ -71,7 +71,8 @@ def _found(index: ItemIndex, text: Column) -> Column:
         return pd.DataFrame({"item": [[r[0] for r in row] for row in rows],
                              "shared": [[r[1] for r in row] for row in rows]})
 
-    return found(text)
+    # Declared so that a filter on the result doesn't search every text again.
+    return found.asNondeterministic()(text)
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list[tuple[list, ItemIndex]]:

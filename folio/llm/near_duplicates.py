@@ -191,6 +191,7 @@ def _full_sets(texts: DataFrame) -> DataFrame:
         found = [s.tobytes() for batch in batches(column) for s in shingle_sets(batch)]
         return pd.DataFrame({"digest": [_digest(s) for s in found], "shingles": found})
 
+    full = full.asNondeterministic()  # else the filter below repeats the work
     return (texts.select("set_id", full("text").alias("full")).filter("full.digest = set_id")
             .select("set_id", "full.shingles").dropDuplicates(["set_id"]))
 

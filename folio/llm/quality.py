@@ -91,7 +91,8 @@ def _measured(text: Column, keep_text: bool) -> Column:
     def measures(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure(t, keep_text) for t in texts], columns=names)
 
-    return measures(text)
+    # Declared so that a filter on the result doesn't measure every text again.
+    return measures.asNondeterministic()(text)
 
 
 def text_quality(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 18
 
 # Splitting rule of byte-level BPE for texts of Latin script: letters, digits
 # and white space are spelled out because Python's own classes differ.
@@ -104,4 +104,5 @@ def token_length(text: Column, path: str) -> Column:
         tokenizer = piece_tokenizer(path)
         return pd.Series([tokenizer.length(t or "") for t in texts], dtype="int64")
 
-    return length(text)
+    # Declared so that a filter on the result doesn't encode every text again.
+    return length.asNondeterministic()(text)
