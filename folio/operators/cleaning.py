@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from folio.functions.isbn import with_isbn_key
 from folio.functions.text import blank_to, unicode_trim
+from folio.operators.groups import with_group_stats
+from folio.session import checkpoint_root
 
 RATING_MIN, RATING_MAX = 1, 10
 EVENT_KEY = ["user_id", "isbn", "book_rating", "rated_at"]
@@ -75,8 +77,8 @@ def events_only(raw: DataFrame) -> DataFrame:
     return clean_events(raw).clean.drop("copies")
 
 
-def clean_ratings(raw: DataFrame) -> DataFrame:
-    """One averaged explicit rating per (user_id, isbn key).
+def clean_ratings(raw: DataFrame, lowest: int = RATING_MIN, highest: int = RATING_MAX) -> DataFrame:
+    """One averaged explicit rating per (user_id, isbn key), of those on the given scale.
 
     Rows equal in reader, key, rating and event time (NULL equal to NULL) count
     once. Rows are hash-partitioned on (user_id, isbn) once; both the
@@ -86,13 +88,35 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     keyed = (with_isbn_key(raw.select("user_id", "isbn", "book_rating", "rated_at"))
              .select("user_id", F.col("isbn_key").alias("isbn"), "book_rating", "rated_at")
              .filter(F.col("isbn").isNotNull()
-                     & F.col("book_rating").between(RATING_MIN, RATING_MAX)))
+                     & F.col("book_rating").between(lowest, highest)))
     distinct = keyed.repartition("user_id", "isbn").dropDuplicates(EVENT_KEY)
     return (distinct.groupBy("user_id", "isbn")
             .agg(F.avg(F.col("book_rating").cast("double")).alias("rating"),
                  F.count(F.lit(1)).alias("n")))
 
 
+def supported_ratings(ratings: DataFrame, by_reader: int, by_book: int) -> DataFrame:
+    """The largest set of ratings in which every reader and every book keeps a minimum number.
+
+    Each round drops the readers and books that are short of it, which can
+    leave others short, until none is. Only those short go through the joins,
+    so a much-rated book never gathers in one task.
+    """
+    checkpoint_root(ratings.sparkSession)
+    kept = ratings.select("user_id", "isbn", "rating").checkpoint()
+    while True:
+        before = kept.count()
+        for key, least in (("user_id", by_reader), ("isbn", by_book)):
+            short = kept.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") < least)
+            kept = kept.join(short, key, "left_anti")
+        kept = kept.select("user_id", "isbn", "rating").checkpoint()
+        if kept.count() == before:
+            break
+    for key, name in (("user_id", "reader_ratings"), ("isbn", "book_ratings")):
+        kept = with_group_stats(kept, kept.groupBy(key).agg(F.count(F.lit(1)).alias(name)), [key], [name], size=name)
+    return kept
+
+
 def parse_year(col: Column | str) -> Column:
     y = unicode_trim(col)
     value = F.when(y.rlike(r"^[0-9]{1,4}$"), y.cast("int"))

@@ -273,6 +273,11 @@ def item_mean_rating(spark: SparkSession, root: str) -> DataFrame:
     return with_group_stats(rt, means, ["isbn"], ["book_mean"]).select("user_id", "isbn", "rating", "book_mean")
 
 
+def ratings_core(spark: SparkSession, root: str, by_reader: int = 5, by_book: int = 5) -> DataFrame:
+    """Clean ratings of readers and books with enough ratings among themselves."""
+    return cleaning.supported_ratings(ratings(spark, root), by_reader, by_book)
+
+
 def item_rating_count(spark: SparkSession, root: str) -> DataFrame:
     """Per book: clean explicit ratings and distinct readers with an implicit interaction."""
     rt = ratings(spark, root).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_ratings"))

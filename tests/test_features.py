@@ -53,3 +53,17 @@ def test_split_depends_only_on_key(spark):
     share = sum(1 for _, x in a if x < 20) / len(a)
     assert 0.1 < share < 0.3
     assert df.select(F.count("*")).first()[0] == 500
+
+
+def test_scaling_uses_training_statistics_and_survives_a_constant(spark):
+    train = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
+    stats = features.scale_stats(train, ["a", "b"])
+    row = spark.createDataFrame([(4.0, 5.0)], "a double, b double").select(
+        *[features.zscore(F.col(c), *stats[c]).alias(c) for c in ("a", "b")]).first()
+    assert tuple(row) == (pytest.approx(2.0), 0.0)
+
+
+def test_unseen_category_gets_the_slot_behind_the_last(spark):
+    index = features.dense_index(spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "g string"), "g")
+    rows = features.encode(spark.createDataFrame([("a",), ("b",), ("new",), (None,)], "g string"), "g", index, 2, "i")
+    assert {(r["g"], r["i"]) for r in rows.collect()} == {("a", 0), ("b", 1), ("new", 2), (None, 2)}
