@@ -63,6 +63,14 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def set_file_times(spark: SparkSession, folder: str, seconds: int) -> None:
+    """Give all files under ``folder`` one modification time, by which a stream orders them."""
+    fs, jpath = _hadoop_fs(spark, folder)
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        fs.setTimes(files.next().getPath(), seconds * 1000, -1)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _hadoop_fs(spark, folder)
     if not fs.exists(jpath):
