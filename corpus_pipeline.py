@@ -30,12 +30,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents with nothing else go."""
-    cut = (repeats.remove_repeats(docs, keep_text=True).filter("n_removed > 0")
+    """Cut passages that an earlier document has; documents with nothing else go.
+
+    Only the cut texts travel to the other columns, not the old texts too. Rows
+    that share an id get these columns from one of them.
+    """
+    cut = (repeats.remove_repeats(docs, keep_text=True).filter("n_removed = 0 or trim(kept_text) != ''")
            .select(F.col("doc_id").alias("cut_id"), "kept_text"))
-    joined = docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left").withColumn(
-        "text", F.coalesce("kept_text", "text")).filter("kept_text is null or trim(kept_text) != ''")
-    return _with_text(joined, docs, F.col("text"))
+    others = docs.drop("text").dropDuplicates(["doc_id"])
+    joined = cut.join(others, F.col("cut_id").eqNullSafe(F.col("doc_id")))
+    return _with_text(joined, docs, F.col("kept_text"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
