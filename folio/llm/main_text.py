@@ -2,9 +2,10 @@
 
 Text length and punctuation are summed over all blocks that share a path of
 tags from the root, so that a short paragraph counts like its long
-neighbours. Each path's score is smoothed with those of its siblings, both
-measures are fused, and the paths above a share of the best one are content, with the headings
-beside them.
+neighbours. Beyond the size of a plain paragraph a block counts no more, so one
+long quotation can't outweigh the rest. Each path's score is smoothed with those
+of its siblings, and both measures are fused. The paths above a share of the
+best one show which container holds the content, and all its blocks are kept.
 What is named as a menu, form, advert or the like never takes part.
 """
 
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.1
 SIBLINGS_SHARE = 0.3
 CONTAINED_SHARE = 0.8
+#: Characters and punctuation marks of a plain paragraph.
+FULL_LENGTH = 100
+FULL_MARKS = 2
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
                   r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
@@ -106,13 +110,13 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def content_paths(found: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
-    """Tag paths whose fused ratio of text and punctuation is high enough."""
+    """Tag paths in the container of those with enough text and punctuation."""
     sums = defaultdict(lambda: [0, 0, 0])
     for path, text, linked in found:
         total = sums[path]
         total[0] += 1
-        total[1] += max(0, len(text) - 2 * linked)
-        total[2] += len(_PUNCTUATION.findall(text)) if 2 * linked < len(text) else 0
+        total[1] += min(max(0, len(text) - 2 * linked), FULL_LENGTH)
+        total[2] += min(len(_PUNCTUATION.findall(text)), FULL_MARKS) if 2 * linked < len(text) else 0
     siblings = defaultdict(lambda: [0, 0, 0])
     for path, total in sums.items():
         for k in range(3):
@@ -125,8 +129,6 @@ def content_paths(found: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[st
               for path, total in sums.items()}
     best = max(scores.values(), default=0)
     chosen = {path for path, score in scores.items() if score >= THRESHOLD * best}
-    beside = {path[:-1] for path in chosen}
-    chosen |= {path for path in sums if path and path[-1] in HEADINGS and path[:-1] in beside}
     length = sum(sums[path][1] for path in chosen)
     holder: tuple[str, ...] = ()
     while True:
@@ -138,7 +140,7 @@ def content_paths(found: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[st
         if deeper is None or inside[deeper] < CONTAINED_SHARE * length:
             break
         holder = deeper
-    return {path for path in chosen if path[:len(holder)] == holder}
+    return {path for path in sums if path[:len(holder)] == holder}
 
 
 def extract(html: str | None) -> str:
