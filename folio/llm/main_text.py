@@ -5,7 +5,8 @@ tags from the root, so that a short paragraph counts like its long
 neighbours. Beyond the size of a plain paragraph a block counts no more, so one
 long quotation can't outweigh the rest. Each path's score is smoothed with those
 of its siblings, and both measures are fused. The paths above a share of the
-best one show which container holds the content, and all its blocks are kept.
+best one show what holds the content: the page's articles, or else the smallest
+element around all these paths. All blocks in it are kept, and its title.
 What is named as a menu, form, advert or the like never takes part.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.1
 SIBLINGS_SHARE = 0.3
-CONTAINED_SHARE = 0.8
 #: Characters and punctuation marks of a plain paragraph.
 FULL_LENGTH = 100
 FULL_MARKS = 2
@@ -39,6 +40,7 @@ RAW = frozenset("script style template noscript iframe svg math textarea title h
                 "canvas".split())
 SKIPPED = frozenset("nav footer aside form button menu dialog".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+ARTICLES = frozenset(("article", "main"))
 ROOTS = frozenset("html body article main".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -50,6 +52,28 @@ SIDE_NAMES = frozenset(
     "sponsor sponsored subscribe toolbar widget".split())
 
 
+class Block(NamedTuple):
+    """A run of text between two block tags."""
+
+    path: tuple[str, ...]
+    #: Numbers of the elements in ``path``, in page order.
+    place: tuple[int, ...]
+    text: str
+    linked: int
+
+    @property
+    def heading(self) -> str:
+        return self.path[-1] if self.path and self.path[-1] in HEADINGS else ""
+
+    @property
+    def in_article(self) -> bool:
+        return not ARTICLES.isdisjoint(self.path)
+
+    @property
+    def is_link(self) -> bool:
+        return 2 * self.linked >= len(self.text)
+
+
 def _is_side(name: str, attributes: str, in_article: bool) -> bool:
     if name in SKIPPED or (name == "header" and not in_article):
         return True
@@ -59,15 +83,15 @@ def _is_side(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & SIDE_NAMES) or bool(_HIDDEN.search(attributes))
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Path, text and linked characters of every block outside side parts."""
-    found, stack, parts, linked, in_link, at = [], [], [], 0, False, 0
+def blocks(html: str) -> list[Block]:
+    """Every block outside side parts."""
+    found, stack, parts, linked, in_link, at, number = [], [], [], 0, False, 0, 0
 
     def flush() -> None:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
         if text and not (stack and stack[-1][1]):
-            found.append((tuple(name for name, _ in stack), text, linked))
+            found.append(Block(tuple(e[0] for e in stack), tuple(e[2] for e in stack), text, linked))
         parts, linked = [], 0
 
     while True:
@@ -95,7 +119,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                 end = html.find(f"</{name}", at)
                 at = end if end >= 0 else at
         elif closing:
-            if any(name == open_ for open_, _ in stack):
+            if any(name == e[0] for e in stack):
                 flush()
                 while stack.pop()[0] != name:
                     pass
@@ -105,18 +129,20 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                 continue
             while stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(name, ())):
                 stack.pop()
-            inside = any(open_ in ("article", "main") for open_, _ in stack)
-            stack.append((name, bool(stack and stack[-1][1]) or _is_side(name, attributes, inside)))
+            inside = any(e[0] in ARTICLES for e in stack)
+            number += 1
+            stack.append((name, bool(stack and stack[-1][1]) or _is_side(name, attributes, inside), number))
 
 
-def content_paths(found: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
-    """Tag paths in the container of those with enough text and punctuation."""
+def _texts(found: list[Block]) -> list[Block]:
+    """Blocks on paths whose fused ratio of text and punctuation is high enough."""
     sums = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in found:
-        total = sums[path]
+    for block in found:
+        total = sums[block.path]
         total[0] += 1
-        total[1] += min(max(0, len(text) - 2 * linked), FULL_LENGTH)
-        total[2] += min(len(_PUNCTUATION.findall(text)), FULL_MARKS) if 2 * linked < len(text) else 0
+        if not block.is_link:
+            total[1] += min(len(block.text) - 2 * block.linked, FULL_LENGTH)
+            total[2] += min(len(_PUNCTUATION.findall(block.text)), FULL_MARKS)
     siblings = defaultdict(lambda: [0, 0, 0])
     for path, total in sums.items():
         for k in range(3):
@@ -127,27 +153,43 @@ def content_paths(found: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[st
 
     scores = {path: (1 - SIBLINGS_SHARE) * ratio(total) + SIBLINGS_SHARE * ratio(siblings[path[:-1]])
               for path, total in sums.items()}
-    best = max(scores.values(), default=0)
-    chosen = {path for path, score in scores.items() if score >= THRESHOLD * best}
-    length = sum(sums[path][1] for path in chosen)
-    holder: tuple[str, ...] = ()
-    while True:
-        inside = defaultdict(int)
-        for path in chosen:
-            if path[:len(holder)] == holder and len(path) > len(holder) + 1:
-                inside[path[:len(holder) + 1]] += sums[path][1]
-        deeper = max(inside, key=inside.get, default=None)
-        if deeper is None or inside[deeper] < CONTAINED_SHARE * length:
-            break
-        holder = deeper
-    return {path for path in sums if path[:len(holder)] == holder}
+    least = THRESHOLD * max(scores.values(), default=0)
+    return [block for block in found if scores[block.path] >= least and not block.is_link] or found
+
+
+def _without_menus(kept: list[Block]) -> list[Block]:
+    """Blocks less the links before the first text and, unless they have a heading, after the last."""
+    own = [k for k, block in enumerate(kept) if block.heading or not block.is_link]
+    if not own:
+        return kept
+    return kept[own[0]:None if kept[own[-1]].heading else own[-1] + 1]
+
+
+def content(found: list[Block]) -> list[Block]:
+    """Blocks of the main text, in page order."""
+    if not found:
+        return []
+    texts = _texts(found)
+    in_articles = sum(len(block.text) for block in texts if block.in_article)
+    if in_articles and 2 * in_articles >= sum(len(block.text) for block in texts):
+        kept = [block for block in found if block.in_article]
+    else:
+        first, last = (end(block.place[:-1] for block in texts) for end in (min, max))
+        depth = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+        kept = [block for block in found if block.place[:depth] == first[:depth]]
+        if not set(texts[0].path[:depth]) - {"html", "body"}:
+            # Straight in the body, text and unmarked menus stand side by side.
+            kept = _without_menus(kept)
+    start = kept[0].place
+    highest = min((block.heading for block in kept if block.heading), default="h7")
+    titles = [block for block in found if block.place < start and "" < block.heading < highest
+              and block.place[:-1] == start[:len(block.place) - 1]]
+    return titles + kept
 
 
 def extract(html: str | None) -> str:
     """Main text of a page: its content blocks joined by empty lines."""
-    found = blocks(html or "")
-    chosen = content_paths(found)
-    return "\n\n".join(text for path, text, _ in found if path in chosen)
+    return "\n\n".join(block.text for block in content(blocks(html or "")))
 
 
 def main_text(html: Column) -> Column:

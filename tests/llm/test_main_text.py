@@ -30,3 +30,23 @@ def test_lists_cells_and_captions_stay():
                 "<table><tr><td>Level</td><td>7 m</td></tr></table>"
                 "<figure><img src='b.png'><figcaption>The bridge</figcaption></figure></article>")
     assert extract(html) == "\n\n".join(["Flood", *texts, "Boats", "Ropes", "Level", "7 m", "The bridge"])
+
+
+def test_a_lead_outside_the_section_stays():
+    lead, *texts = paragraphs(10)
+    assert extract(page(f"<article><p>{lead}</p><section>{tagged('p', texts)}</section></article>")) == "\n\n".join([lead, *texts])
+    assert extract(page(f"<div><p>{lead}</p><div>{tagged('p', texts)}</div></div>")) == "\n\n".join([lead, *texts])
+
+
+def test_a_title_above_the_text_stays():
+    texts = paragraphs(4)
+    for html in (f"<article><h1>Flood</h1><div>{tagged('p', texts)}</div></article>",
+                 f"<h1>Flood</h1><article>{tagged('p', texts)}</article>",
+                 f"<div><h1>Flood</h1><div>{tagged('p', texts)}</div></div>"):
+        assert extract(page(html)) == "\n\n".join(["Flood", *texts])
+
+
+def test_unmarked_menus_stay_out_of_a_page_without_an_article():
+    texts, menu = paragraphs(3), "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li></ul>"
+    assert extract(page(menu + tagged("p", texts) + menu)) == "\n\n".join(texts)
+    assert extract(page(menu + tagged("p", texts) + "<h2>Sources</h2>" + menu)) == "\n\n".join([*texts, "Sources", "Home", "News"])
