@@ -7,7 +7,8 @@ long quotation can't outweigh the rest. Each path's score is smoothed with those
 of its siblings, and both measures are fused. The paths above a share of the
 best one show what holds the content: the page's articles, or else the smallest
 element around all these paths. All blocks in it are kept, and its title.
-What is named as a menu, form, advert or the like never takes part.
+What is named as a menu, form, advert or the like never takes part, unless the
+page's article lies in it.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ FULL_MARKS = 2
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
                   r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
@@ -44,12 +45,16 @@ ARTICLES = frozenset(("article", "main"))
 ROOTS = frozenset("html body article main".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
-#: Words in class names, ids and roles of parts that aren't the article.
+#: Class names, ids and roles of parts that aren't the article.
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies copyright disclaimer disqus footer header login menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo related reply replies respond search share sharing sidebar signup skip social "
-    "sponsor sponsored subscribe toolbar widget".split())
+    "sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot adsbygoogle comment-form comment-list comments-area cookie-banner cookie-consent "
+    "cookie-notice main-menu main-nav main-navigation nav-links nav-menu newsletter-signup post-navigation "
+    "related-articles related-posts share-buttons sharing-buttons site-footer site-header site-nav site-navigation "
+    "skip-link social-links social-share widget-area".split())
 
 
 class Block(NamedTuple):
@@ -79,19 +84,34 @@ def _is_side(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ROOTS or not attributes:
         return False
-    words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & SIDE_NAMES) or bool(_HIDDEN.search(attributes))
+    for found in _ATTRIBUTE.finditer(attributes):
+        key, value = found[1].lower(), (found[2] or found[3] or found[4] or "").lower()
+        if key in ("class", "id", "role"):
+            names = SIDE_NAMES.intersection(value.split())
+            if names - {"header"} or (names and not in_article):
+                return True
+        elif (key == "hidden" and value != "until-found") or (key == "aria-hidden" and value == "true"):
+            return True
+        elif key == "style" and _NOT_SHOWN.search(value):
+            return True
+    return False
 
 
 def blocks(html: str) -> list[Block]:
-    """Every block outside side parts."""
+    """Every block outside side parts.
+
+    An element around ``main`` or around the page's first article isn't a side
+    part, whatever its name. Later articles in side parts are comments or teasers.
+    """
     found, stack, parts, linked, in_link, at, number = [], [], [], 0, False, 0, 0
+    around_article, has_article = set(), False
 
     def flush() -> None:
         nonlocal parts, linked
         text = " ".join("".join(parts).split())
-        if text and not (stack and stack[-1][1]):
-            found.append(Block(tuple(e[0] for e in stack), tuple(e[2] for e in stack), text, linked))
+        if text:
+            sides = [e[2] for e in stack if e[1]]
+            found.append((sides, Block(tuple(e[0] for e in stack), tuple(e[2] for e in stack), text, linked)))
         parts, linked = [], 0
 
     while True:
@@ -101,7 +121,7 @@ def blocks(html: str) -> list[Block]:
         linked += len(text) if in_link else 0
         if not tag:
             flush()
-            return found
+            return [block for sides, block in found if around_article.issuperset(sides)]
         at = tag.end()
         name = (tag[2] or tag[5] or "").lower()
         closing, attributes = tag[1] or tag[4], tag[3] or tag[6] or ""
@@ -130,8 +150,13 @@ def blocks(html: str) -> list[Block]:
             while stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(name, ())):
                 stack.pop()
             inside = any(e[0] in ARTICLES for e in stack)
+            if name in ARTICLES:
+                sides = [e[2] for e in stack if e[1]]
+                if name == "main" or not has_article:
+                    around_article.update(sides)
+                has_article = has_article or around_article.issuperset(sides)
             number += 1
-            stack.append((name, bool(stack and stack[-1][1]) or _is_side(name, attributes, inside), number))
+            stack.append((name, _is_side(name, attributes, inside), number))
 
 
 def _texts(found: list[Block]) -> list[Block]:

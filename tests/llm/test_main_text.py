@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import pytest
+
 from folio.llm.main_text import extract
 
 SENTENCE = "The river rose again, and the old bridge held. "
@@ -50,3 +52,28 @@ def test_unmarked_menus_stay_out_of_a_page_without_an_article():
     texts, menu = paragraphs(3), "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li></ul>"
     assert extract(page(menu + tagged("p", texts) + menu)) == "\n\n".join(texts)
     assert extract(page(menu + tagged("p", texts) + "<h2>Sources</h2>" + menu)) == "\n\n".join([*texts, "Sources", "Home", "News"])
+
+
+@pytest.mark.parametrize("attributes", [
+    "class='has-sidebar'", "class='overflow-hidden no-ads'", "aria-hidden='false'", "data-state='hidden'",
+    "class='widget'", "hidden"])
+def test_elements_around_an_article_are_no_side_parts(attributes):
+    texts = paragraphs(3)
+    for name in ("article", "main"):
+        assert extract(page(f"<div {attributes}><{name}>{tagged('p', texts)}</{name}></div>")) == "\n\n".join(texts)
+
+
+def test_names_of_side_parts_count_as_a_whole():
+    texts = paragraphs(3)
+    for attributes in ("class='has-sidebar'", "class='search-and-rescue'", "aria-hidden='false'"):
+        assert extract(page(f"<div {attributes}>{tagged('p', texts)}</div>")) == "\n\n".join(texts)
+    for attributes in ("class='left sidebar'", "id=comments", "role='navigation'", "hidden", "aria-hidden='true'",
+                       "style='display: none'"):
+        html = page(f"<article>{tagged('p', texts)}<div {attributes}><p>{SENTENCE}</p></div></article>")
+        assert extract(html) == "\n\n".join(texts)
+
+
+def test_comments_marked_as_articles_stay_out():
+    texts = paragraphs(3)
+    comments = f"<div class='comments'><article><p>{SENTENCE}</p></article></div>"
+    assert extract(page(f"<article>{tagged('p', texts)}</article>{comments}")) == "\n\n".join(texts)
