@@ -31,6 +31,7 @@ FULL_MARKS = 2
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
                   r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s=\"'/]+)/\s*\Z")
 _NOT_SHOWN = re.compile(r"(?<![\w-])display\s*:\s*none", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
@@ -39,6 +40,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style template noscript iframe svg math textarea title head select object video audio "
                 "canvas".split())
+#: What a browser reads up to the end tag or else to the end of the page, and that is never text.
+CODE = frozenset(("script", "style"))
 SKIPPED = frozenset("nav footer aside form button menu dialog".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLES = frozenset(("article", "main"))
@@ -97,6 +100,18 @@ def _is_side(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _ends(html: str, name: str) -> dict[int, int]:
+    """Where each element of this name ends, by the end of its start tag; open ones are left out."""
+    opened, ends = [], {}
+    for tag in re.finditer(rf"<(/?){re.escape(name)}(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", html, re.IGNORECASE):
+        if not tag[1]:
+            if not _SELF_CLOSED.search(tag[2]):
+                opened.append(tag.end())
+        elif opened:
+            ends[opened.pop()] = tag.end()
+    return ends
+
+
 def blocks(html: str) -> list[Block]:
     """Every block outside side parts.
 
@@ -105,9 +120,12 @@ def blocks(html: str) -> list[Block]:
     """
     found, stack, parts, linked, in_link, at, number = [], [], [], 0, False, 0, 0
     around_article, has_article = set(), False
+    ends: dict[str, dict[int, int]] = {}
+    muted: list[str] = []
 
     def flush() -> None:
         nonlocal parts, linked
+        muted.clear()
         text = " ".join("".join(parts).split())
         if text:
             sides = [e[2] for e in stack if e[1]]
@@ -116,7 +134,7 @@ def blocks(html: str) -> list[Block]:
 
     while True:
         tag = _TAG.search(html, at)
-        text = unescape(html[at:tag.start() if tag else len(html)])
+        text = "" if muted else unescape(html[at:tag.start() if tag else len(html)])
         parts.append(text)
         linked += len(text) if in_link else 0
         if not tag:
@@ -127,17 +145,26 @@ def blocks(html: str) -> list[Block]:
         closing, attributes = tag[1] or tag[4], tag[3] or tag[6] or ""
         if not name:
             continue
-        if name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
-            if end or name != "head":
+        empty = not closing and attributes.endswith("/") and bool(_SELF_CLOSED.search(attributes))
+        if name in CODE and not closing:
+            if not empty:
+                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
+        elif name in RAW:
+            if not closing and not empty:
+                if name not in ends:
+                    ends[name] = _ends(html, name)
+                at = ends[name].get(at, at)
         elif name == "br":
             parts.append(" ")
         elif name in INLINE:
-            in_link = not closing if name == "a" else in_link
-            if _is_side(name, attributes, True) and not closing and name != "a":
-                end = html.find(f"</{name}", at)
-                at = end if end >= 0 else at
+            if name == "a":
+                in_link = not closing and not empty
+            elif closing:
+                if muted and name == muted[-1]:
+                    muted.pop()
+            elif not empty and name not in VOID and (name in muted or _is_side(name, attributes, True)):
+                muted.append(name)
         elif closing:
             if any(name == e[0] for e in stack):
                 flush()
@@ -145,7 +172,7 @@ def blocks(html: str) -> list[Block]:
                     pass
         else:
             flush()
-            if name in VOID:
+            if name in VOID or empty:
                 continue
             while stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(name, ())):
                 stack.pop()

@@ -77,3 +77,23 @@ def test_comments_marked_as_articles_stay_out():
     texts = paragraphs(3)
     comments = f"<div class='comments'><article><p>{SENTENCE}</p></article></div>"
     assert extract(page(f"<article>{tagged('p', texts)}</article>{comments}")) == "\n\n".join(texts)
+
+
+@pytest.mark.parametrize("tag", [
+    "<svg width='9' />", "<svg/>", "<iframe src='/a'>", "<iframe src='/a'/>", "<object data='/a'>", "<video src=/a/b>",
+    "<select name='s'>", "<canvas>", "<div class='ad'/>", "<span class='ad'>", "<script src='/a.js'/>", "<textarea>"])
+def test_open_and_self_closed_elements_hide_no_text(tag):
+    """Deliberately broken markup."""
+    first, *texts = paragraphs(4)
+    name = tag[1:].split()[0].strip("/>")
+    for later in ("", f"<{name}>x</{name}>" if name not in ("div", "span") else ""):
+        html = page(f"<article><p>{first}</p>{tag}{tagged('p', texts)}{later}</article>")
+        assert extract(html) == "\n\n".join([first, *texts])
+
+
+def test_embedded_elements_and_code_are_no_text():
+    first, *texts = paragraphs(3)
+    for part in ("<svg><g><svg><text>Icon</text></svg></g><text>Icon</text></svg>", "<script src=/a/>var a = '<p>b</p>';</script>",
+                 "<select><option>One<option>Two</select>", "<span hidden>No <span>text</span> here</span>"):
+        assert extract(page(f"<article><p>{first}</p>{part}{tagged('p', texts)}</article>")) == "\n\n".join([first, *texts])
+    assert extract(page(f"<article><p>{first}</p><script>var a = 1;")) == first
