@@ -23,24 +23,42 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_END = re.compile(r"[.!?…。！？:;][\"'”’»)\]]*$")
 SEPARATORS = re.compile(r"[|•·»›]|(?<=\s)[>/-](?=\s)")
 MARK_RUN = re.compile(r"[#*$%&!?=~^_+<>|\\-]{2,}")
+#: Phrases of notices. Those of one named group count as one sign, as they often stand together in prose.
 NOTICE = re.compile(
-    r"all rights reserved|privacy policy|terms of (?:use|service)|cookie|enable javascript|©|"
-    r"copyright \(c\)|sign (?:in|up)|log ?in|subscribe|newsletter|click here|read more|share on|"
-    r"licensed under|lorem ipsum", re.IGNORECASE)
+    r"\b(?:all rights reserved|privacy policy|terms of (?:use|service)|enable javascript|click here|read more|share on|"
+    r"licensed under|(?:apache|bsd|mit|general public) license|creative commons|lorem ipsum|"
+    r"(?P<account>sign (?:in|up)|log ?in)|(?P<letters>subscribe|our newsletter)|"
+    r"(?P<cookies>(?:uses?|accept|allow|enable) (?:all )?cookies|cookie (?:policy|settings|notice|preferences)))\b|"
+    r"©|\bcopyright \(c\)", re.IGNORECASE)
 NOTICE_WORDS = 30
+LINK_WORDS = 8
 SHORT_LINE = 5
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def line_fails(line: str) -> bool:
+def is_notice(line: str, words: int, repeated: bool) -> bool:
+    """Whether a line has a notice's phrase and a second sign that it isn't prose.
+
+    That is another such phrase, the form of a link or a button, or a copy of
+    the line further up.
+    """
+    signs = {found.lastgroup or found[0].lower() for found in NOTICE.finditer(line)}
+    if not signs or len(signs) > 1 or repeated:
+        return bool(signs)
+    if words <= SHORT_LINE and NOTICE.match(line.lstrip()):
+        return True
+    return words <= LINK_WORDS and not SENTENCE_END.search(line.rstrip())
+
+
+def line_fails(line: str, repeated: bool = False) -> bool:
     """Whether a line is a menu, a notice, a stray label or mere symbols."""
     words = len(line.split())
     if len(MARK_RUN.findall(line)) * 5 > words:
         return True
     if len(SEPARATORS.findall(line)) * 4 >= max(words, 8):
         return True
-    if words <= NOTICE_WORDS and NOTICE.search(line):
+    if words <= NOTICE_WORDS and is_notice(line, words, repeated):
         return True
     return words < SHORT_LINE and not SENTENCE_END.search(line.rstrip())
 
@@ -66,10 +84,11 @@ def measure(text: str | None, keep_text: bool = False) -> tuple:
     seen, repeated, lost, kept_lines = set(), 0, 0, []
     for line in text.split("\n"):
         blank = not line.strip(BLANKS)
+        copy = not blank and line in seen
         if not blank:
-            repeated += line in seen
+            repeated += copy
             seen.add(line)
-        if not blank and line_fails(line):
+        if not blank and line_fails(line, copy):
             lost += len(line) - sum(map(line.count, BLANKS))
         elif keep_text:
             kept_lines.append(line)

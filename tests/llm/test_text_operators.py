@@ -207,6 +207,22 @@ def test_quality_verdicts(spark, odd_docs):
     assert all(r["q"]["base_failed"] for r in odd if r["doc_id"] < 6)
 
 
+def test_sentences_with_words_of_notices_stay():
+    """Made-up prose and notices."""
+    prose = ["Bake the cookies for ten minutes and let them cool.", "Good design in small kitchens saves many steps.",
+             "The catalog in the library lists nine older recipes.", "Her newsletter told the whole village about the cake.",
+             "He had to sign in at the desk before he got the key.", "Chocolate cookies with walnuts and sea salt",
+             "Store the cookies in a tin, away from light and damp."]
+    text = "\n".join(prose)
+    assert quality.measure(text, keep_text=True)[5:] == (0, False, True, text)
+    notices = ["All rights reserved.", "Sign up for our newsletter", "Subscribe to our newsletter.", "Log in to leave a comment",
+               "We use cookies on this site, as our privacy policy explains.", "© 2020 Example Press. All rights reserved.",
+               "This work is licensed under the GNU General Public License, version 3."]
+    assert all(map(quality.line_fails, notices))
+    twice = "\n".join([text, prose[4]])
+    assert quality.measure(twice, keep_text=True)[-1] == text
+
+
 def test_jobs_return_one_row_for_each_document(spark, small):
     number = read_table(spark, small, "documents").count()
     for job in (jobs.document_quality, jobs.repeated_passages):
