@@ -24,21 +24,21 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, id_col="_row")
+    copies = groups.filter("_row != component_id").select(F.col("_row").alias("copy"))
+    return rows.join(copies, F.col("_row") == F.col("copy"), "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents with nothing else go.
 
-    Only the cut texts travel to the other columns, not the old texts too. Rows
-    that share an id get these columns from one of them.
+    Only the cut texts travel to the other columns, not the old texts too.
     """
-    cut = (repeats.remove_repeats(docs, keep_text=True).filter("n_removed = 0 or trim(kept_text) != ''")
-           .select(F.col("doc_id").alias("cut_id"), "kept_text"))
-    others = docs.drop("text").dropDuplicates(["doc_id"])
-    joined = cut.join(others, F.col("cut_id").eqNullSafe(F.col("doc_id")))
+    rows = _numbered(docs)
+    cut = (repeats.remove_repeats(rows, id_col="_row", keep_text=True)
+           .filter("n_removed = 0 or trim(kept_text) != ''").select(F.col("_row").alias("cut_row"), "kept_text"))
+    joined = cut.join(rows.drop("text"), F.col("cut_row") == F.col("_row"))
     return _with_text(joined, docs, F.col("kept_text"))
 
 
@@ -52,6 +52,21 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return jobs.pack_texts(docs)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, in the order of ids.
+
+    Ids that tell all rows apart are these numbers. Otherwise the rows are
+    numbered in a stored copy, those without an id last.
+    """
+    number = F.col("doc_id").cast("long")
+    unclear = docs.groupBy(number.alias("id")).agg(F.count(F.lit(1)).alias("n")).filter("id is null or n > 1")
+    if unclear.isEmpty():
+        return docs.withColumn("_row", number)
+    # The place in the table parts rows with equal ids, so that they needn't be sorted in one task.
+    ordered = docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), "_place")
+    return staged(ordered.drop("_place").withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def _with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     """The columns of ``docs`` with a new text and, if there is one, its length."""
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}

@@ -169,6 +169,20 @@ def test_pipeline_runs_on_odd_and_empty_tables(spark, small, odd_docs, no_docs,
         assert docs.count() >= 0
 
 
+def test_rows_with_shared_or_missing_ids_are_told_apart(spark):
+    """Made-up rows; every text but the copies has words of its own."""
+    def text(name):
+        return " ".join(f"{name}{n}" for n in range(60))
+
+    rows = [(1, text("a"), "en"), (2, text("a"), "de"), (2, text("b"), "fr"), (3, text("c"), "en"), (3, text("c"), "es"),
+            (None, text("d"), "en"), (None, text("d"), "fr"), (None, text("e"), "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    wanted = sorted([rows[k] for k in (0, 2, 3, 5, 7)], key=str)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        got = stage(spark, docs.coalesce(1), "")
+        assert got.columns == docs.columns and sorted(map(tuple, got.collect()), key=str) == wanted
+
+
 def test_page_job(spark, small):
     rows = jobs.page_texts(spark, small).collect()
     assert rows and all(r["n_chars"] == len(r["text"]) for r in rows)
