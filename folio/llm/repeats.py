@@ -1,8 +1,9 @@
 """Remove passages that already occur in an earlier document.
 
 A byte goes if some 50-byte string over it also starts in a document with a
-smaller id. The suffixes of all texts are compared only to that depth, by
-most-significant-digit passes in which whatever stands alone drops out:
+smaller id. These strings are matched by hashes, not sorted as suffixes and not
+compared byte by byte, in passes in which whatever stands alone drops out. Two
+different strings with one 64-bit hash would count as equal.
 
 1. the first digit is the smallest hashed 32-byte string inside each 50-byte
    window. Neighbouring windows mostly share it, and equal windows always do,
