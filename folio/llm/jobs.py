@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
+"""Corpus jobs over the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import decontamination, main_text, near_duplicates, packing, quality, repeats, sharding, token_counts, token_files, tokens, toxicity
+from folio.llm import (byte_pairs, clusters, decontamination, main_text, near_duplicates, packing, phrases, quality,
+                       repeats, sharding, token_counts, token_files, tokens, toxicity)
 from folio.llm.storage import new_folder
 from folio.sources.tables import read_table
 
@@ -88,3 +89,27 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Batches of the token sequences of ``docs``."""
     return packing.pack(docs.select("doc_id", tokens.token_length(F.col("text"), tokenizer_file()).alias("n_tokens")))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that hold together most."""
+    return phrases.collocations(read_table(spark, root, "documents"), longest=3, least=10, top=2000)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding among 40, with how tight its cluster and the whole are."""
+    found = clusters.cluster(read_table(spark, root, "embeddings"), k=40, rounds=5)
+    centroids = spark.createDataFrame(list(enumerate(found.digests())), "number int, centroid_sha256 string")
+    tight = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # Both sides have at most a row for each cluster.
+    report = tight.join(centroids, F.col("cluster") == F.col("number")).crossJoin(tight.agg(F.sum("cluster_inertia").alias("inertia")))
+    return (found.members.join(F.broadcast(report.drop("cluster")), F.col("cluster") == F.col("number"))
+            .select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text decoded from them."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = read_table(spark, root, "documents").select("doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(byte_pairs.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))

@@ -63,7 +63,7 @@ def token_counter(docs: DataFrame, tokenizer_path: str, text_col: str = "text")
         for text in column:
             pieces = local.pieces(text or "")
             if pieces is None:
-                totals.append(len(local.whole(text)))
+                totals.append(len(local.whole(text or "")))
                 continue
             known = [frequent.get(piece) for piece in pieces]
             totals.append(sum(n if n is not None else local.count(piece) for n, piece in zip(known, pieces)))

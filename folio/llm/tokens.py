@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 1 << 18
+CACHED_BYTES = 1 << 26
 
 # Splitting rule of byte-level BPE for texts of Latin script: letters, digits
 # and white space are spelled out because Python's own classes differ.
@@ -23,6 +23,22 @@ _PIECE = re.compile(f" ?[{_LETTER}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{_DIGIT}]+| ?[^{
 _OTHER_SCRIPT = re.compile("[^\x00-ɏ‐-‧‰-‾€™]")
 
 
+class PieceCache(dict):
+    """Results by piece of text, worked out when first asked for; bounded in memory."""
+
+    def __init__(self, result: Callable[[str], object]):
+        self.result, self.size = result, 0
+
+    def __missing__(self, piece: str) -> object:
+        if self.size > CACHED_BYTES:
+            self.clear()
+            self.size = 0
+        self[piece] = found = self.result(piece)
+        # Roughly what a short text, its result and their place in the table take.
+        self.size += 160 + len(piece)
+        return found
+
+
 class PieceTokenizer:
     """Splits texts into pieces that the tokenizer encodes one by one.
 
@@ -41,10 +57,10 @@ class PieceTokenizer:
                          and pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
                          and not pre.get("add_prefix_space"))
         self.added = [token["content"] for token in settings.get("added_tokens", [])]
-        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.id_type, self.array_type = ("<u2", "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
         #: Number of tokens, and token ids as bytes, of one piece.
-        self.count = self._cached(len)
-        self.packed = self._cached(self.pack)
+        self.count = PieceCache(lambda piece: len(self._ids(piece))).__getitem__
+        self.packed = PieceCache(lambda piece: self.pack(self._ids(piece))).__getitem__
 
     def pieces(self, text: str) -> list[str] | None:
         if not self.by_piece or any(token in text for token in self.added):
@@ -57,7 +73,7 @@ class PieceTokenizer:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.id_type).tobytes()
+        return array(self.array_type, ids).tobytes()
 
     def packed_text(self, text: str) -> bytes:
         """Token ids of a whole text, without special ones, as bytes."""
@@ -69,18 +85,12 @@ class PieceTokenizer:
         pieces = self.pieces(text)
         return len(self.whole(text)) if pieces is None else sum(map(self.count, pieces))
 
-    def _cached(self, result: Callable[[list[int]], object]) -> Callable[[str], object]:
-        """Function of a piece that remembers ``result`` of recent pieces' ids."""
-        tokenize, letters = self.tokenizer.model.tokenize, _byte_letters()
-
-        def ids(piece: str) -> object:
-            if piece.isascii() and piece.isprintable():
-                written = piece.replace(" ", chr(letters[32]))
-            else:
-                written = piece.encode("utf-8").decode("latin-1").translate(letters)
-            return result([token.id for token in tokenize(written)])
-
-        return lru_cache(CACHED_PIECES)(ids)
+    def _ids(self, piece: str) -> list[int]:
+        if piece.isascii() and piece.isprintable():
+            written = piece.replace(" ", chr(_LETTERS[32]))
+        else:
+            written = piece.encode("utf-8").decode("latin-1").translate(_LETTERS)
+        return [token.id for token in self.tokenizer.model.tokenize(written)]
 
 
 def _byte_letters() -> dict[int, int]:
@@ -90,6 +100,9 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + n for n, b in enumerate(rest)}
 
 
+_LETTERS = _byte_letters()
+
+
 @lru_cache(2)
 def piece_tokenizer(path: str) -> PieceTokenizer:
     """One tokenizer for each worker process and file."""
