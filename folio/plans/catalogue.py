@@ -19,6 +19,7 @@ from folio.functions.isbn import with_isbn_key
 from folio.functions.text import name_key
 from folio.operators import cleaning, distribution, moments, upsert
 from folio.operators.groups import with_group_stats
+from folio.operators.similar_items import similar_items
 from folio.sources import csv
 from folio.sources.tables import fingerprint, job_folder, read_table, write_table
 
@@ -301,6 +302,15 @@ def approx_book_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return q.select("isbn", "n", F.col("q0").alias("p50"), F.col("q1").alias("p90"))
 
 
+def similar_books(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every catalogue book, the ``k`` books that share its readers most closely."""
+    known = catalogue(spark, root).select("isbn")
+    read = events(spark, root).select("user_id", "isbn").distinct().join(known, "isbn", "left_semi")
+    path = f"{job_folder(spark, 'similar_books', fingerprint(spark, root, ['books', 'book_ratings']))}/readers"
+    write_table(read, path)
+    return similar_items(spark.read.parquet(path), k)
+
+
 # ------------------------------------------------------- files and merges
 
 BOOK_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in cleaning.RAW_BOOK_COLUMNS])
@@ -313,10 +323,26 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return csv.read_csv(spark, f"{out}/books_csv", BOOK_SCHEMA)
 
 
+def _merge_months(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Current-ratings table under ``out``, merged month by month of arrival."""
+    result = cleaning.clean_events(raw)
+    write_table(result.quarantine, f"{out}/quarantine")
+    return upsert.run(spark, result.clean.withColumn("month", _month("loaded_at")), "month", f"{out}/current")
+
+
 def ratings_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge clean events month by month (of arrival) into the current-ratings table."""
     out = job_folder(spark, "ratings_upsert", fingerprint(spark, root, ["book_ratings"]))
-    result = cleaning.clean_events(raw_ratings(spark, root))
-    write_table(result.quarantine, f"{out}/quarantine")
-    ev = result.clean.withColumn("month", _month("loaded_at"))
-    return upsert.run(spark, ev, "month", f"{out}/current")
+    return _merge_months(spark, raw_ratings(spark, root), out)
+
+
+def ratings_merge_delivery(spark: SparkSession, root: str, since: str = "2004-09-01") -> DataFrame:
+    """Merge the rating rows loaded from ``since`` on into the table of all earlier ones; report what changed."""
+    out = job_folder(spark, "ratings_merge_delivery", f"{fingerprint(spark, root, ['book_ratings'])}-{since}")
+    raw, start = raw_ratings(spark, root), F.lit(since).cast("timestamp")
+    name = f"from {since}"
+    if name not in upsert.committed_batches(spark, f"{out}/current")[1]:
+        _merge_months(spark, raw.filter(F.col("loaded_at") < start), out)
+    delivery = cleaning.clean_events(raw.filter(F.col("loaded_at") >= start))
+    write_table(delivery.quarantine, f"{out}/delivery_quarantine")
+    return upsert.merge_delivery(spark, delivery.clean, f"{out}/current", name)

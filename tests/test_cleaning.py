@@ -86,3 +86,25 @@ def test_upsert_latest_wins_whatever_the_batching(spark, tmp_path):
     assert sorted(one) == sorted(many.collect()) == sorted(again)
     winner = [r for r in one if r.user_id == 1][0]
     assert winner.book_rating == 6 and winner.versions == 3
+
+
+def test_a_delivery_merges_into_the_stored_table(spark, tmp_path):
+    schema = "user_id long, isbn string, book_rating int, rated_at timestamp, loaded_at timestamp"
+    stored = [(1, "a", 5, t(3), t(4)), (1, "a", 7, t(1), t(2)), (2, "b", 4, t(3), t(4)), (3, "c", 9, t(1), t(1))]
+    delivered = [(1, "a", 7, t(1), t(9)), (1, "a", 5, t(5), t(9)), (2, "b", 1, t(2), t(9)), (4, "d", 0, t(8), t(9)),
+                 (4, "d", 3, t(7), t(9)), (3, "c", 9, t(1), t(9))]
+    frames = [spark.createDataFrame(rows, schema) for rows in (stored, delivered)]
+    folder = str(tmp_path / "current")
+    upsert.run(spark, frames[0].withColumn("day", F.dayofmonth("loaded_at")), "day", folder)
+    changes = upsert.merge_delivery(spark, frames[1], folder, "second")
+    wanted = [(1, "a", "replaced", 5, 5, 1), (2, "b", "kept", 4, 4, 1), (4, "d", "inserted", None, 0, 2)]
+    assert sorted(map(tuple, changes.collect())) == wanted
+    after = sorted(upsert.current(spark, folder).collect())
+    assert [(r.user_id, r.book_rating, r.versions) for r in after] == [(1, 5, 3), (2, 4, 2), (3, 9, 1), (4, 0, 2)]
+    # The same rows again, under the same name and under a new one.
+    assert sorted(map(tuple, upsert.merge_delivery(spark, frames[1], folder, "second").collect())) == wanted
+    assert upsert.merge_delivery(spark, frames[1], folder, "third").count() == 0
+    assert sorted(upsert.current(spark, folder).collect()) == after
+    whole = upsert.run(spark, frames[0].union(frames[1]).groupBy("user_id", "isbn", "book_rating", "rated_at")
+                       .agg(F.min("loaded_at").alias("loaded_at")).withColumn("day", F.lit(1)), "day", str(tmp_path / "whole"))
+    assert sorted(whole.collect()) == after
