@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.operators import distribution, moments
 from folio.operators.cleaning import clean_ratings
+from folio.operators.drift import distribution_drift
 from folio.sources.tables import read_table
 
 BY = ["sample_id"]
@@ -92,3 +93,9 @@ def whole_sample_report(spark: SparkSession, root: str) -> DataFrame:
         s = moments.shape(finite, value, [], weight)
         reports.append(s.select(F.lit(name).alias("sample"), "n", "mean", "m2", "m3", "m4", "skewness", "kurtosis"))
     return reports[0].union(reports[1]).union(reports[2])
+
+
+def observation_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance between each month's values of a sample and those of its month before."""
+    month = F.to_date(F.date_trunc("month", "observed_at")).alias("month")
+    return distribution_drift(_observations(spark, root).select("sample_id", month, "value"), "value", "sample_id", "month")
