@@ -73,3 +73,24 @@ def test_frequencies_merge_signed_zero(spark):
     df = spark.createDataFrame([("s", 0.0), ("s", -0.0), ("s", 1.0), ("s", None)], "sample_id string, x double")
     got = {(r.value, r.n) for r in distribution.frequencies(df, "x", ["sample_id"]).collect()}
     assert got == {(0.0, 2), (1.0, 1)}
+
+
+@pytest.mark.parametrize("xs, counts", [
+    (PLOTTED, [5, 0, 1, 2]), ([4.0] * 5, [5]), ([1.0, 2.0], [1, 1]), ([], [])])
+def test_whole_columns_and_null_groups_equal_named_ones(spark, xs, counts):
+    df = spark.createDataFrame([(None, float(x)) for x in xs] + [("a", 1.0), ("a", 9.0)], "g string, x double")
+    whole = distribution.histogram(df.filter("g is null"), "x", []).orderBy("bin").collect()
+    assert [r["count"] for r in whole] == counts
+    none = distribution.histogram(df, "x", ["g"]).filter("g is null").drop("g").orderBy("bin").collect()
+    assert none == whole
+    density = distribution.kernel_density(df.filter("g is null"), "x", []).orderBy("point").collect()
+    assert len(density) == (200 if len(set(xs)) > 1 else 0)
+    none = distribution.kernel_density(df, "x", ["g"]).filter("g is null").orderBy("point").collect()
+    assert [tuple(r)[1:] for r in none] == [pytest.approx(tuple(r)) for r in density]
+
+
+def test_quantiles_of_the_widest_ranges(spark):
+    xs = [-1.7e308, 1.7e308, 0.0, 1e-300, 2e-300, 3e-300, 5.0] + [float(n) for n in range(60)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    row = distribution.interpolated_quantiles(df, "x", [], [0.5], max_candidates=3, fanout=16).first()
+    assert row["q0"] == np.median(xs)
