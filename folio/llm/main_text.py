@@ -7,8 +7,9 @@ long quotation can't outweigh the rest. Each path's score is smoothed with those
 of its siblings, and both measures are fused. The paths above a share of the
 best one show what holds the content: the page's articles, or else the smallest
 element around all these paths. All blocks in it are kept, and its title.
-What is named as a menu, form, advert or the like never takes part, unless the
-page's article lies in it.
+What is named as a menu, advert, comment or the like never takes part, unless
+the page's article lies in it. Forms and boxes that hold most of the page's text
+are no side parts either, and of several articles the short ones are teasers.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ SIBLINGS_SHARE = 0.3
 #: Characters and punctuation marks of a plain paragraph.
 FULL_LENGTH = 100
 FULL_MARKS = 2
+#: Text of an article, as a share of the longest one's, below which it is a teaser.
+TEASER_SHARE = 0.25
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+_TAG = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
                   r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _SELF_CLOSED = re.compile(r"(?:^|[\s\"']|(?:^|\s)[^\s=\"'/]+)/\s*\Z")
@@ -48,16 +51,22 @@ ARTICLES = frozenset(("article", "main"))
 ROOTS = frozenset("html body article main".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
-#: Class names, ids and roles of parts that aren't the article.
-SIDE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
-    "cookies copyright disclaimer disqus footer header login menu modal nav navbar navigation newsletter notice "
-    "notices pagination popup promo related reply replies respond search share sharing sidebar signup skip social "
-    "sponsor sponsored subscribe toolbar widget "
-    "ad-banner ad-container ad-slot adsbygoogle comment-form comment-list comments-area cookie-banner cookie-consent "
-    "cookie-notice main-menu main-nav main-navigation nav-links nav-menu newsletter-signup post-navigation "
-    "related-articles related-posts share-buttons sharing-buttons site-footer site-header site-nav site-navigation "
-    "skip-link social-links social-share widget-area".split())
+#: Words in class names, ids and roles of parts that aren't the article.
+SIDE_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments consent "
+    "contentinfo cookie cookies copyright disclaimer disqus footer login menu modal nav navbar navigation newsletter notice "
+    "notices pagination popup promo recommended related reply replies respond search share sharing sidebar signup skip "
+    "social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside these in a name; with any other word, such as in "has-sidebar", the name says nothing.
+PART_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons col column container content entry form group header "
+    "holder icons inline inner item items left link links list main outer page panel placeholder post posts right row "
+    "section site slot stories thread title top unit user users wrap wrapper".split())
+#: Parts that stay out however much text they hold.
+NEVER_TEXT = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertisements comment comments cookie cookies disqus footer menu nav "
+    "navigation promo related replies reply respond sponsor sponsored".split())
+SOFT, FIRM = 1, 2
 
 
 class Block(NamedTuple):
@@ -82,22 +91,43 @@ class Block(NamedTuple):
         return 2 * self.linked >= len(self.text)
 
 
-def _is_side(name: str, attributes: str, in_article: bool) -> bool:
+def _side(name: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is a side part: 0, ``SOFT`` if it may still hold the main text, or ``FIRM``."""
     if name in SKIPPED or (name == "header" and not in_article):
-        return True
+        return SOFT if name == "form" else FIRM
     if name in ROOTS or not attributes:
-        return False
+        return 0
+    result = 0
     for found in _ATTRIBUTE.finditer(attributes):
         key, value = found[1].lower(), (found[2] or found[3] or found[4] or "").lower()
         if key in ("class", "id", "role"):
-            names = SIDE_NAMES.intersection(value.split())
-            if names - {"header"} or (names and not in_article):
-                return True
+            for words in map(re.compile("[-_]+").split, value.split()):
+                sides = SIDE_WORDS.intersection(words)
+                if sides and (sides | PART_WORDS).issuperset(words):
+                    result = max(result, FIRM if sides & NEVER_TEXT else SOFT)
+                elif not in_article and words in (["header"], ["site", "header"]):
+                    return FIRM
         elif (key == "hidden" and value != "until-found") or (key == "aria-hidden" and value == "true"):
-            return True
+            return FIRM
         elif key == "style" and _NOT_SHOWN.search(value):
-            return True
-    return False
+            return FIRM
+    return result
+
+
+def _shown(found: list[tuple[dict[int, int], Block]], around_article: set[int]) -> list[Block]:
+    """Blocks outside side parts; without an article, one that holds most of the text is none."""
+    shown = [block for sides, block in found if around_article.issuperset(sides)]
+    if any(block.in_article for block in shown):
+        return shown
+    own, total = defaultdict(int), 0
+    for sides, block in found:
+        if all(kind == SOFT or n in around_article for n, kind in sides.items()):
+            size = len(block.text) - block.linked
+            total += size
+            for n in sides:
+                own[n] += size
+    around = around_article.union(n for n, size in own.items() if 2 * size > total)
+    return [block for sides, block in found if around.issuperset(sides)]
 
 
 def _ends(html: str, name: str) -> dict[int, int]:
@@ -128,7 +158,7 @@ def blocks(html: str) -> list[Block]:
         muted.clear()
         text = " ".join("".join(parts).split())
         if text:
-            sides = [e[2] for e in stack if e[1]]
+            sides = {e[2]: e[1] for e in stack if e[1]}
             found.append((sides, Block(tuple(e[0] for e in stack), tuple(e[2] for e in stack), text, linked)))
         parts, linked = [], 0
 
@@ -139,7 +169,7 @@ def blocks(html: str) -> list[Block]:
         linked += len(text) if in_link else 0
         if not tag:
             flush()
-            return [block for sides, block in found if around_article.issuperset(sides)]
+            return _shown(found, around_article)
         at = tag.end()
         name = (tag[2] or tag[5] or "").lower()
         closing, attributes = tag[1] or tag[4], tag[3] or tag[6] or ""
@@ -163,7 +193,7 @@ def blocks(html: str) -> list[Block]:
             elif closing:
                 if muted and name == muted[-1]:
                     muted.pop()
-            elif not empty and name not in VOID and (name in muted or _is_side(name, attributes, True)):
+            elif not empty and name not in VOID and (name in muted or _side(name, attributes, True)):
                 muted.append(name)
         elif closing:
             if any(name == e[0] for e in stack):
@@ -183,7 +213,7 @@ def blocks(html: str) -> list[Block]:
                     around_article.update(sides)
                 has_article = has_article or around_article.issuperset(sides)
             number += 1
-            stack.append((name, _is_side(name, attributes, inside), number))
+            stack.append((name, _side(name, attributes, inside), number))
 
 
 def _texts(found: list[Block]) -> list[Block]:
@@ -217,6 +247,16 @@ def _without_menus(kept: list[Block]) -> list[Block]:
     return kept[own[0]:None if kept[own[-1]].heading else own[-1] + 1]
 
 
+def _without_teasers(kept: list[Block]) -> list[Block]:
+    """Blocks less those in articles that are short beside the longest one."""
+    numbers = [block.place[block.path.index("article")] if "article" in block.path else 0 for block in kept]
+    sizes = defaultdict(int)
+    for number, block in zip(numbers, kept):
+        sizes[number] += len(block.text) - block.linked
+    least = TEASER_SHARE * max(size for number, size in sizes.items() if number or len(sizes) == 1)
+    return [block for number, block in zip(numbers, kept) if not number or sizes[number] >= least]
+
+
 def content(found: list[Block]) -> list[Block]:
     """Blocks of the main text, in page order."""
     if not found:
@@ -224,7 +264,7 @@ def content(found: list[Block]) -> list[Block]:
     texts = _texts(found)
     in_articles = sum(len(block.text) for block in texts if block.in_article)
     if in_articles and 2 * in_articles >= sum(len(block.text) for block in texts):
-        kept = [block for block in found if block.in_article]
+        kept = _without_teasers([block for block in found if block.in_article])
     else:
         first, last = (end(block.place[:-1] for block in texts) for end in (min, max))
         depth = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))

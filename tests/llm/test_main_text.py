@@ -97,3 +97,40 @@ def test_embedded_elements_and_code_are_no_text():
                  "<select><option>One<option>Two</select>", "<span hidden>No <span>text</span> here</span>"):
         assert extract(page(f"<article><p>{first}</p>{part}{tagged('p', texts)}</article>")) == "\n\n".join([first, *texts])
     assert extract(page(f"<article><p>{first}</p><script>var a = 1;")) == first
+
+
+@pytest.mark.parametrize("name", [
+    "comments-section", "comment-body", "user-comments", "sidebar-right", "cookie-bar", "ad-wrapper", "related-content",
+    "share-bar", "newsletter_box", "widget"])
+def test_named_parts_inside_an_article_stay_out(name):
+    texts = paragraphs(4)
+    html = page(f"<article>{tagged('p', texts)}<div class='{name}'><p>{SENTENCE}</p></div></article>")
+    assert extract(html) == "\n\n".join(texts)
+
+
+def test_a_form_around_the_page_hides_nothing():
+    texts, field = paragraphs(4), "<form><label>Your name</label><input></form>"
+    for start, end in (("<form action='/'>", "</form>"), ("<div class='widget'>", "</div>")):
+        html = f"<html><body>{start}{MENU}<div><h1>Flood</h1>{tagged('p', texts)}</div><footer>Imprint</footer>{end}</body></html>"
+        assert extract(html) == "\n\n".join(["Flood", *texts])
+    assert extract(page(f"<div>{tagged('p', texts)}{field}</div>")) == "\n\n".join(texts)
+
+
+def test_long_comments_never_replace_the_text():
+    texts = paragraphs(2)
+    html = page(f"<div>{tagged('p', texts)}</div><div id='comments'>{tagged('p', paragraphs(30))}</div>")
+    assert extract(html) == "\n\n".join(texts)
+
+
+def test_empty_comments_end_at_once():
+    texts = paragraphs(3)
+    for mark in ("<!-->", "<!--->", "<!-- a > b -->", "<!---->", "<!-- a --!>"):
+        assert extract(page(f"<article>{mark}{tagged('p', texts)}</article>")) == "\n\n".join(texts)
+
+
+def test_teasers_marked_as_articles_stay_out():
+    texts, teaser = paragraphs(5), f"<article><h3>More</h3><p>{SENTENCE}</p></article>"
+    for html in (f"<article>{tagged('p', texts)}</article>{teaser * 3}", f"<main><article>{tagged('p', texts)}</article>{teaser}</main>"):
+        assert extract(page(html)) == "\n\n".join(texts)
+    both = f"<article>{tagged('p', texts[:2])}</article><article>{tagged('p', texts[2:])}</article>"
+    assert extract(page(both)) == "\n\n".join(texts)
