@@ -5,7 +5,8 @@ inserted, or with gaps. Words are compared by the subsequences of three
 letters that they share, where each letter skipped inside a subsequence lowers
 its weight. A sample of landmark words (Nyström's method) turns that kernel
 into a short feature vector, on which a linear support vector machine is
-trained. A text is as toxic as its worst word.
+trained. How toxic a text is depends on the number and the share of insults
+among its words: harmless texts also hold a word like an insult now and then.
 
 Labels mark whole texts, not words. So the first examples are the words that
 mark toxic texts beyond chance. Each round of training adds words of toxic
@@ -15,9 +16,10 @@ of clean texts that score too high.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,8 @@ ALIKE = 0.6
 ROUNDS = 4
 GAP_WEIGHT = 0.6
 LETTERS = 24
+#: Added to the insults and to the words of a text, so that short texts and those without any have a share too.
+LEAST_INSULT, FEW_WORDS = 0.1, 10
 CACHED_WORDS = 1 << 19
 BATCH_CHARS = 1 << 21
 SEED = 7
@@ -50,7 +54,8 @@ def words_of(text: str) -> set[str]:
 def _codes(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of words, 0 behind the end, and the word each row is of.
 
-    A word starts with a mark, and a long one takes several overlapping rows.
+    A word starts with a mark, and a long one takes several overlapping rows,
+    of which only the first has that mark.
     """
     rows, owner = [], []
     for n, word in enumerate(words):
@@ -61,8 +66,9 @@ def _codes(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
     points = np.array(rows or [""], f"<U{LETTERS - 1}").view("<u4").reshape(-1, LETTERS - 1)
     points = np.where(points == 0, 0, np.where((points > 96) & (points < 123), points - 96, 27 + points % 36))
     codes = np.zeros((len(points), LETTERS + 5), np.int32)
-    codes[:, 0], codes[:, 1:LETTERS] = 63, points
-    return codes[:len(rows)], np.array(owner, np.int64)
+    owner = np.array(owner, np.int64)
+    codes[:len(owner), 0], codes[:, 1:LETTERS] = np.where(np.diff(owner, prepend=-1) > 0, 63, 0), points
+    return codes[:len(rows)], owner
 
 
 def _subsequences(codes: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
@@ -76,7 +82,7 @@ def _subsequences(codes: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     first = codes[:, :LETTERS]
     for a, b in _SHAPES:
         third = codes[:, b:LETTERS + b]
-        weight = np.where(third > 0, np.float32(GAP_WEIGHT ** (b - 2)), np.float32(0)) * scale[:, None].astype(np.float32)
+        weight = np.where((third > 0) & (first > 0), np.float32(GAP_WEIGHT ** (b - 2)), np.float32(0)) * scale[:, None].astype(np.float32)
         yield (first << 12) + (codes[:, a:LETTERS + a] << 6) + third, weight
 
 
@@ -101,12 +107,12 @@ def _kernel(codes: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weight of every subsequence, and how a word's margin becomes a score."""
+    """Weight of every subsequence, and how the features of a text's words become a score."""
 
     weights: np.ndarray
     bias: float
-    slope: float = 4.0
-    offset: float = 0.0
+    #: For the features that ``text_features`` gives, and a constant.
+    scale: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Distance of each word from the border; insults lie above 0."""
@@ -118,8 +124,19 @@ class ToxicityModel:
         np.maximum.at(worst, owner, rows)
         return worst
 
-    def score(self, margin: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.asarray(margin) + self.offset, -40, 40)))
+    def score(self, features: np.ndarray) -> np.ndarray:
+        return _chance(np.reshape(features, (-1, 2)) @ np.array(self.scale[:2]) + self.scale[2])
+
+
+def _chance(value: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(value, -40, 40)))
+
+
+def text_features(margins: Sequence[float]) -> tuple[float, float]:
+    """How many insults a text has, and their share, from the margins of its distinct words."""
+    # Beyond half the margin of the examples, a word counts as one insult.
+    insults = LEAST_INSULT + sum(min(1.0, 2 * m) for m in margins if m > 0)
+    return math.log(insults), math.log(insults / (len(margins) + FEW_WORDS))
 
 
 def _support_vectors(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -219,7 +236,7 @@ def fit(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     good_words = sorted({w for b, t in zip(bags, toxic) if not t for w in b})
     examples = typical_words(bags, toxic)
     if not examples or not good_words:
-        return ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, offset=4.0 if bad_bags and not good_words else -4.0)
+        return ToxicityModel(np.zeros(1 << 18, np.float32), 0.0, (0.0, 0.0, 4.0 if bad_bags and not good_words else -4.0))
     random = np.random.default_rng(SEED)
     clean, found = set(good_words), examples
     others = list(random.choice(good_words, min(len(good_words), 4000), replace=False))
@@ -229,19 +246,24 @@ def fit(texts: list[str], toxic: list[bool]) -> ToxicityModel:
         others = list(dict.fromkeys(others + [good_words[i] for i in np.argsort(-margins)[:500] if margins[i] > -1]))
         words = sorted({w for b in bad_bags for w in b} - clean)
         found = examples | {w: 1 for w, m in zip(words, model.margins(words)) if m > 0.5 and w not in examples}
-    worst = np.array([model.margins(b).max() if b else -2.0 for b in bags])
+    inputs = np.array([(*text_features(model.margins(b).tolist() if b else []), 1.0) for b in bags])
     # A toxic text whose insult is unknown says nothing about the scale of margins.
-    useful = ~toxic | (worst > 0)
-    worst, toxic = worst[useful], toxic[useful]
-    inputs, scale = np.column_stack([worst, np.ones(len(worst))]), np.array([1.0, 0.0])
-    for _ in range(25):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ scale, -30, 30)))
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.01 * np.eye(2)
-        scale = scale - np.linalg.solve(curve, inputs.T @ (chance - toxic) + 0.01 * scale)
-    model.slope, model.offset = float(scale[0]), float(scale[1])
+    useful = ~toxic | (inputs[:, 0] > math.log(LEAST_INSULT))
+    model.scale = tuple(_logistic(inputs[useful], toxic[useful]).tolist())
     return model
 
 
+def _logistic(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression by Newton steps, drawn a little towards 0."""
+    found = np.zeros(inputs.shape[1])
+    for _ in range(40):
+        chance = _chance(inputs @ found)
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.05 * np.eye(len(found))
+        step = np.linalg.solve(curve, inputs.T @ (chance - labels) + 0.05 * found)
+        found = found - step * min(1.0, 5 / np.abs(step).max())
+    return found
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", texts_a_class: int = TEXTS_A_CLASS) -> ToxicityModel:
     """Model from at most ``texts_a_class`` toxic and as many clean texts.
@@ -265,23 +287,23 @@ class Scorer:
         self.model, self.known = model, {}
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
-        worst, batch, size = [], [], 0
+        found, batch, size = [], [], 0
         for text in texts:
             batch.append(words_of(text or ""))
             size += len(text or "")
             if size > BATCH_CHARS:
-                worst += self._worst(batch)
+                found += self._features(batch)
                 batch, size = [], 0
-        return self.model.score(np.array(worst + self._worst(batch)))
+        return self.model.score(np.array(found + self._features(batch)))
 
-    def _worst(self, bags: list[set[str]]) -> list[float]:
+    def _features(self, bags: list[set[str]]) -> list[tuple[float, float]]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         new = list({w for bag in bags for w in bag if w not in self.known})
         for start in range(0, len(new), 4096):
             part = new[start:start + 4096]
             self.known.update(zip(part, self.model.margins(part).tolist()))
-        return [max(map(self.known.__getitem__, bag), default=-2.0) for bag in bags]
+        return [text_features([*map(self.known.__getitem__, bag)]) for bag in bags]
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:

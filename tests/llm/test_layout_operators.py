@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -145,6 +146,44 @@ def test_toxicity_on_held_out_texts(spark):
     assert (spelled[:3] > 0.5).all() and (spelled[3:] < 0.3).all()
 
 
+def test_toxicity_finds_rare_inflected_insults_beside_frequent_ones(spark):
+    """Made-up texts of two languages; the second has few toxic texts, and clean ones hold its insult now and then."""
+    generator, texts = random.Random(8), []
+    for k in range(1600):
+        rare = k % 5 == 0
+        syllables = "chö ten gü lich ver ach ung" if rare else "ba ke li mo nu ra se"
+        words = ["".join(generator.choices(syllables.split(), k=generator.randrange(1, 5))) for _ in range(60)]
+        toxic = k % 8 == 0
+        for place in generator.sample(range(60), 3 if toxic else int(rare and k % 3 == 0)):
+            words[place] = "schwurpf" + generator.choice(["ten", "lich", "ung", ""]) if rare else generator.choice(["grumpfh", "zwockel"])
+        texts.append((" ".join(words), toxic, rare))
+    scores = toxicity.Scorer(toxicity.fit([t for t, *_ in texts[:1000]], [y for _, y, _ in texts[:1000]])).scores([t for t, *_ in texts[1000:]])
+    for own in (False, True):
+        right = [(s >= 0.7) == y for s, (_, y, rare) in zip(scores, texts[1000:]) if rare == own]
+        assert sum(right) / len(right) > 0.97
+
+
+def test_the_subsequence_kernel_equals_a_plain_one():
+    def plain(word):
+        """Weight of each triple of letters after a start mark, by the letters skipped between them."""
+        letters, found = "^" + word, {}
+        for i in range(len(letters)):
+            for k in range(i + 2, min(i + 6, len(letters))):
+                for j in range(i + 1, k):
+                    key = letters[i] + letters[j] + letters[k]
+                    found[key] = found.get(key, 0) + toxicity.GAP_WEIGHT ** (k - i - 2)
+        size = sum(toxicity.GAP_WEIGHT ** (2 * (k - i - 2)) for i in range(len(letters)) for k in range(i + 2, min(i + 6, len(letters)))
+                   for _ in range(i + 1, k))
+        return {key: weight / max(size, 4) ** 0.5 for key, weight in found.items()}
+
+    words = ["grumpfh", "grumxpfh", "zwockel", "ba", "mississippi"]
+    codes, _ = toxicity._codes(words)
+    got = toxicity._kernel(codes, codes)
+    for i, a in enumerate(map(plain, words)):
+        for j, b in enumerate(map(plain, words)):
+            assert got[i, j] == pytest.approx(sum(weight * b.get(key, 0) for key, weight in a.items()), abs=1e-5)
+
+
 def test_toxicity_with_one_kind_of_label():
     assert toxicity.Scorer(toxicity.fit(["a b"], [False])).scores(["a"])[0] < 0.5
     assert toxicity.Scorer(toxicity.fit([], [])).scores(["a", None]).max() < 0.5
