@@ -30,7 +30,7 @@ from folio.llm.tokens import PieceCache
 #: Splits texts into words with the blank before them, numbers, signs and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Steps that a transducer remembers before it starts afresh.
-KNOWN_STEPS = 1 << 19
+KNOWN_STEPS = 200_000
 #: Bytes of ids decoded at a time.
 PART_BYTES = 1 << 18
 _BYTES = [bytes((byte,)) for byte in range(256)]
@@ -69,19 +69,20 @@ class Transducer:
     def _restart(self) -> None:
         #: Next state by state and byte.
         self.steps: dict[int, int] = {}
-        #: What each state stands for, what leaves on entering it, and what is left if the text ends there.
-        self.meanings, self.written, self.rest = [None], [()], [()]
+        #: What each state stands for: the last token written if it matters, what leaves on entering the state,
+        #: and by turns how far a position has come and the tokens before it.
+        self.meanings: list[tuple] = [()]
+        self.written: list[tuple[int, ...]] = [()]
         self.numbers: dict[tuple, int] = {}
-        self.start = self._state(None, ((b"", ()),), ())
+        self.start = self._state(None, (), [b"", ()])
 
-    def _state(self, last: int | None, threads: tuple, written: tuple[int, ...]) -> int:
+    def _state(self, last: int | None, written: tuple[int, ...], threads: list) -> int:
         # The last token written only matters to a position right behind it.
-        meaning = (None if all(path for _, path in threads) else last, threads, written)
+        meaning = (None if all(threads[1::2]) else last, written, *threads)
         number = self.numbers.setdefault(meaning, len(self.meanings))
         if number == len(self.meanings):
             self.meanings.append(meaning)
             self.written.append(written)
-            self.rest.append(threads[-1][1])
         return number
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
@@ -116,30 +117,25 @@ class Transducer:
 
     def _step(self, state: int, byte: int) -> int:
         """The state after one more byte."""
-        last, open_threads, _ = self.meanings[state]
-        threads, ended, byte_text = [], None, _BYTES[byte]
-        for begun, path in open_threads:
+        meaning, threads, ended, byte_text = self.meanings[state], [], None, _BYTES[byte]
+        last, written = meaning[0], ()
+        for begun, path in zip(meaning[2::2], meaning[3::2]):
             found = self.beginnings.get(begun + byte_text)
             if found:
                 begun, token, goes_on = found
                 if ended is None and token is not None and self._may_follow(path[-1] if path else last, token):
                     ended = (*path, token)
                 if goes_on:
-                    threads.append((begun, path))
-        settled = 0
-        if not threads:
-            settled = len(ended)
-        elif all(path for _, path in threads):
+                    threads += begun, path
+        threads += b"", ended
+        paths = threads[1::2]
+        if all(paths):
             # What the smallest and the largest path agree on, all of them do.
-            paths = [ended, *(path for _, path in threads)]
-            settled = len(commonprefix((min(paths), max(paths))))
-        if settled:
-            last, written, ended = ended[settled - 1], ended[:settled], ended[settled:]
-            threads = [(begun, path[settled:]) for begun, path in threads]
-        else:
-            written = ()
-        threads.append((b"", ended))
-        self.steps[state << 8 | byte] = found = self._state(last, tuple(threads), written)
+            written = tuple(commonprefix((min(paths), max(paths))))
+            if written:
+                last = written[-1]
+                threads[1::2] = [path[len(written):] for path in paths]
+        self.steps[state << 8 | byte] = found = self._state(last, written, threads)
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -151,7 +147,7 @@ class Transducer:
             state = steps.get(state << 8 | byte) or self._step(state, byte)
             if written[state]:
                 ids += written[state]
-        return ids + list(self.rest[state])
+        return ids + list(self.meanings[state][-1])
 
 
 class BytePairs:
