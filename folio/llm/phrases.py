@@ -19,17 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.llm.storage import staged
 from folio.operators.groups import with_group_stats
 
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 17
 #: Phrases of one trie, which bounds what is broadcast.
-TRIE_PHRASES = 1 << 21
+TRIE_PHRASES = 1 << 19
 #: Bits, in parts, that tell which phrases may be frequent; a prime number of them is in use.
-FILTER_BITS, FILTER_PRIME, FILTER_PART = 1 << 28, 268_435_399, 1 << 20
+FILTER_BITS, FILTER_PRIME, FILTER_PART = 1 << 26, 67_108_859, 1 << 20
 NO_LANGUAGE = "und"
 
 _BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
@@ -54,12 +55,15 @@ class _Block(dict):
 
     def row(self, lang: str) -> pd.DataFrame:
         places = np.concatenate(self.texts)
-        return pd.DataFrame({"lang": [lang], "places": [places.tobytes()], "words": [[word.decode() for word in self]],
+        start = zlib.crc32(lang.encode() + b"\0")
+        codes = np.array([0, *(zlib.crc32(word, start) for word in self if word != b"\n")], np.uint32)
+        return pd.DataFrame({"lang": [lang], "places": [places.tobytes()], "codes": [codes.tobytes()],
+                             "words": [[word.decode() for word in self]],
                              "counts": [np.bincount(places, minlength=len(self))]})
 
 
 def word_blocks(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Blocks of texts in one language: distinct words, their counts, and the texts as numbers of words.
+    """Blocks of texts in one language: distinct words, their codes and counts, and the texts as numbers of words.
 
     A-Z become lower case. The first word stands for the end of a piece of
     text, which no phrase crosses. Null texts have no words.
@@ -78,15 +82,16 @@ def word_blocks(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
 
     texts = docs.select(F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     return staged(texts.filter("text is not null").mapInPandas(
-        read, "lang string, places binary, words array<string>, counts array<long>"), "word-blocks")
+        read, "lang string, places binary, codes binary, words array<string>, counts array<long>"), "word-blocks")
 
 
 # -------------------------------------------------------------- candidates
 
-def _codes(lang: str, words: np.ndarray) -> np.ndarray:
-    """A 32-bit code for each word, 0 for a break."""
-    start = zlib.crc32(lang.encode() + b"\0")
-    return np.array([0, *(zlib.crc32(word.encode(), start) for word in words[1:])], np.uint64)
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Scalar]]:
+    """Rows of Arrow batches one by one, so that only one block is unpacked at a time."""
+    for batch in batches:
+        for n in range(batch.num_rows):
+            yield [column[n] for column in batch.columns]
 
 
 def _keys(codes: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +113,7 @@ def _filter(phrases: DataFrame) -> np.ndarray:
     parts = (phrases.select(place.alias("place")).withColumn("part", F.expr(f"int(place div {FILTER_PART})"))
              .groupBy("part").applyInPandas(pack, "part int, bits binary"))
     result = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
-    for row in parts.collect():  # 32 MB at most
+    for row in parts.collect():  # 8 MB at most
         result[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return result.ravel()
 
@@ -123,23 +128,22 @@ def _bounded(blocks: DataFrame, shorter: DataFrame, length: int, least: int) ->
     """Codes of phrases that may occur ``least`` times, as their parts in ``shorter`` do."""
     filter_bits = blocks.sparkSession.sparkContext.broadcast(_filter(shorter))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for lang, places, words in zip(frame["lang"], frame["places"], frame["words"]):
-                codes = _codes(lang, words)[np.frombuffer(places, np.int32)]
-                ends = np.flatnonzero(codes == 0)
-                # Words from each position to the end of its piece.
-                left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(codes))
-                at = np.flatnonzero(left >= length)
-                for shift in (0, 1):
-                    at = at[_passes(filter_bits.value, codes, at + shift, length - 1)]
-                head, tail = _keys(codes, at, length)
-                order = np.lexsort((tail, head)) if length > 2 else np.argsort(head)
-                head, tail = head[order], tail[order]
-                first = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])) if len(at) else [])
-                yield pd.DataFrame({"head": head[first], "tail": tail[first], "n": np.diff(first, append=len(at))})
-
-    counted = blocks.select("lang", "places", "words").mapInPandas(count, "head long, tail long, n long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, codes in _each(batches):
+            codes = np.frombuffer(codes.as_buffer(), np.uint32).astype(np.uint64)[np.frombuffer(places.as_buffer(), np.int32)]
+            ends = np.flatnonzero(codes == 0)
+            # Words from each position to the end of its piece.
+            left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(codes))
+            at = np.flatnonzero(left >= length)
+            for shift in (0, 1):
+                at = at[_passes(filter_bits.value, codes, at + shift, length - 1)]
+            head, tail = _keys(codes, at, length)
+            order = np.lexsort((tail, head)) if length > 2 else np.argsort(head)
+            head, tail = head[order], tail[order]
+            first = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])) if len(at) else [])
+            yield pa.RecordBatch.from_pydict({"head": head[first], "tail": tail[first], "n": np.diff(first, append=len(at))})
+
+    counted = blocks.select("places", "codes").mapInArrow(count, "head long, tail long, n long")
     return staged(counted.groupBy("head", "tail").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).drop("n"), "bounds")
 
 
@@ -259,19 +263,19 @@ def _exact_counts(blocks: DataFrame, candidates: DataFrame, vocabulary: DataFram
             trie["bits"], np.frombuffer(trie["base"], np.int32), np.frombuffer(trie["check"], np.int32),
             np.frombuffer(trie["last"], np.int64), np.frombuffer(trie["phrases"], np.int64), symbols))
 
-        def count(frames: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             bits, base, check, last, phrases, symbols = sent.value
             counts = np.zeros(len(base), np.int64)
-            for frame in frames:
-                for lang, places, words in zip(frame["lang"], frame["places"], frame["words"]):
-                    known = symbols.get(lang, {})
-                    symbol = np.array([known.get(word, 0) for word in words], np.int64)[np.frombuffer(places, np.int32)]
-                    for state in _walk(symbol, bits, base, check, longest):
-                        counts += np.bincount(state, minlength=len(counts))
+            for lang, places, words in _each(batches):
+                known = symbols.get(lang.as_py(), {})
+                symbol = np.array([known.get(word, 0) for word in words.as_py()], np.int64)[np.frombuffer(places.as_buffer(), np.int32)]
+                for state in _walk(symbol, bits, base, check, longest):
+                    found, times = np.unique(state, return_counts=True)
+                    counts[found] += times
             found = counts[last]
-            yield pd.DataFrame({"phrase": phrases[found > 0], "n": found[found > 0]})
+            yield pa.RecordBatch.from_pydict({"phrase": phrases[found > 0], "n": found[found > 0]})
 
-        part = staged(blocks.select("lang", "places", "words").mapInPandas(count, "phrase long, n long")
+        part = staged(blocks.select("lang", "places", "words").mapInArrow(count, "phrase long, n long")
                       .groupBy("phrase").agg(F.sum("n").alias("n")), "phrase-counts")
         sent.destroy()
         counted = part if counted is None else counted.union(part)
