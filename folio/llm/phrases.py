@@ -27,6 +27,8 @@ from folio.llm.storage import staged
 from folio.operators.groups import with_group_stats
 
 BLOCK_WORDS = 1 << 17
+#: Texts, and blocks of them, that a task holds at once.
+BATCH_TEXTS, BATCH_BLOCKS = 512, 2
 #: Phrases of one trie, which bounds what is broadcast.
 TRIE_PHRASES = 1 << 19
 #: Bits, in parts, that tell which phrases may be frequent; a prime number of them is in use.
@@ -82,7 +84,7 @@ def word_blocks(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
 
     texts = docs.select(F.coalesce(lang_col, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     return staged(texts.filter("text is not null").mapInPandas(
-        read, "lang string, places binary, codes binary, words array<string>, counts array<long>"), "word-blocks")
+        read, "lang string, places binary, codes binary, words array<string>, counts array<long>"), "word-blocks", BATCH_TEXTS)
 
 
 # -------------------------------------------------------------- candidates
@@ -144,7 +146,8 @@ def _bounded(blocks: DataFrame, shorter: DataFrame, length: int, least: int) ->
             yield pa.RecordBatch.from_pydict({"head": head[first], "tail": tail[first], "n": np.diff(first, append=len(at))})
 
     counted = blocks.select("places", "codes").mapInArrow(count, "head long, tail long, n long")
-    return staged(counted.groupBy("head", "tail").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).drop("n"), "bounds")
+    return staged(counted.groupBy("head", "tail").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).drop("n"),
+                  "bounds", BATCH_BLOCKS)
 
 
 def _spelled(phrases: DataFrame, length: int, vocabulary: DataFrame) -> DataFrame:
@@ -276,7 +279,7 @@ def _exact_counts(blocks: DataFrame, candidates: DataFrame, vocabulary: DataFram
             yield pa.RecordBatch.from_pydict({"phrase": phrases[found > 0], "n": found[found > 0]})
 
         part = staged(blocks.select("lang", "places", "words").mapInArrow(count, "phrase long, n long")
-                      .groupBy("phrase").agg(F.sum("n").alias("n")), "phrase-counts")
+                      .groupBy("phrase").agg(F.sum("n").alias("n")), "phrase-counts", BATCH_BLOCKS)
         sent.destroy()
         counted = part if counted is None else counted.union(part)
     return counted

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.makeQualified(folder).toString()
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def _python_batches(spark: SparkSession, rows: int | None) -> Iterator[None]:
+    """Send at most ``rows`` rows at once to Python while a job runs."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, before if rows is None else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def staged(df: DataFrame, purpose: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to shared storage and read it back.
 
     Cuts the lineage, so later passes neither repeat the work nor depend on
-    the executors that did it.
+    the executors that did it. With large rows, ``batch_rows`` bounds how many
+    of them a Python step holds at once.
     """
     path = f"{new_folder(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    with _python_batches(df.sparkSession, batch_rows):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
