@@ -17,13 +17,14 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import features
+from folio.session import checkpoint_root
 from folio.sources.tables import read_text_file, write_table, write_text_file
 
 TITLE_COLUMNS = [f"t{i:04d}" for i in range(features.VOCAB_SIZE)]
@@ -31,7 +32,7 @@ OTHER_COLUMNS = ["author_index", "publisher_index", "year_z", "n_ratings_z"]
 FEATURE_COLUMNS = TITLE_COLUMNS + OTHER_COLUMNS
 # L2 penalty on the raw coefficients. The inputs are already on comparable
 # scales (TF-IDF weights in [0, 1], one-hot indicators, z-scores), so the
-# regression does not standardize them again.
+# penalty is not standardized again.
 DEFAULT_REG = 0.01
 
 
@@ -99,16 +100,20 @@ def from_columns(table: DataFrame) -> DataFrame:
     return assembled.drop(*TITLE_COLUMNS)
 
 
-def scoring_pipeline(reg: float = DEFAULT_REG) -> Pipeline:
-    """Unfitted pipeline from a feature table (with ``title_vec``) to a prediction."""
+def input_pipeline() -> Pipeline:
+    """Unfitted pipeline from a feature table (with ``title_vec``) to one vector, a constant 1 at its end."""
     onehot = OneHotEncoder(inputCols=["author_index", "publisher_index"],
                            outputCols=["author_vec", "publisher_vec"], dropLast=False, handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["title_vec", "author_vec", "publisher_vec", "year_z", "n_ratings_z"],
+    constant = SQLTransformer(statement="SELECT *, 1.0D AS constant FROM __THIS__")
+    assemble = VectorAssembler(inputCols=["title_vec", "author_vec", "publisher_vec", "year_z", "n_ratings_z", "constant"],
                                outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="y", predictionCol="prediction",
-                          regParam=reg, elasticNetParam=0.0, standardization=False,
-                          maxIter=200, tol=1e-9, solver="l-bfgs")
-    return Pipeline(stages=[onehot, assemble, lr])
+    return Pipeline(stages=[onehot, constant, assemble])
+
+
+def _weighted(rows: DataFrame, size: int, y: Column, weight: Column) -> DataFrame:
+    """Rows for the regression; of the vector's attributes only their number is kept, not a name for each category."""
+    features = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": size}})
+    return rows.select(features, y.cast("double").alias("y"), weight.cast("double").alias("weight"))
 
 
 def fit_scorer(table: DataFrame, reg: float = DEFAULT_REG) -> PipelineModel:
@@ -116,10 +121,29 @@ def fit_scorer(table: DataFrame, reg: float = DEFAULT_REG) -> PipelineModel:
 
     The one-hot sizes come from the training indices (every training
     category occurs there), so an unseen index lands in the extra slot.
+
+    The L2 penalty enters as one weighted row for each coefficient, with a 1
+    in its place and the target 0. That has the same minimum as a penalty term,
+    but the solver then scales rare categories by their penalty too, and needs
+    a few steps where it took hundreds. The constant has no such row: it is the
+    intercept. As in MLlib, the penalty is relative to the target's deviation.
     """
-    return scoring_pipeline(reg).fit(table)
+    spark = table.sparkSession
+    checkpoint_root(spark)
+    inputs = input_pipeline().fit(table)
+    rows = inputs.transform(table)
+    size = rows.select("features").first()[0].size
+    n, spread = table.agg(F.count("y"), F.stddev_samp("y")).first()
+    places = spark.range(size)
+    ones = OneHotEncoder(inputCol="id", outputCol="features", dropLast=False).fit(places).transform(places)
+    penalty = _weighted(ones.filter(F.col("id") < size - 1), size, F.lit(0), F.lit(n * reg / (spread or 1.0)))
+    # Every step of the solver sends the lineage of its rows to the tasks, so it is cut here.
+    train = _weighted(rows, size, F.col("y"), F.lit(1)).unionByName(penalty).checkpoint()
+    lr = LinearRegression(featuresCol="features", labelCol="y", weightCol="weight", predictionCol="prediction",
+                          regParam=0.0, fitIntercept=False, maxIter=200, tol=1e-9, solver="l-bfgs")
+    return PipelineModel(stages=[*inputs.stages, lr.fit(train)])
 
 
 def score(model: PipelineModel, table: DataFrame) -> DataFrame:
     """Predictions for a feature table; every column but ``y`` (and keys) is an input."""
-    return model.transform(table).drop("title_vec", "author_vec", "publisher_vec", "features")
+    return model.transform(table).drop("title_vec", "author_vec", "publisher_vec", "constant", "features")

@@ -40,7 +40,7 @@ PARALLEL_FITS = 4
 
 # Settings that change a fit; they are part of the model folder's name so a
 # changed setting never loads a model fitted under the old one.
-MODEL_SETTINGS = {"linear_reg": lin.DEFAULT_REG, "linear_stages": "onehot,assemble,regression",
+MODEL_SETTINGS = {"linear_reg": lin.DEFAULT_REG, "linear_stages": "onehot,constant,assemble,regression",
                   "factor": FactorModel.SETTINGS}
 
 
