@@ -11,6 +11,8 @@ all events.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -290,9 +292,15 @@ def item_rating_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_raters(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct readers per book; repeats never raise it."""
+    """HyperLogLog estimate of distinct readers per book; repeats never raise it.
+
+    The sketches grow with a book's readers up to their full size, so the many
+    books with few readers take few bytes, and their counts are all but exact.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg("user_id", F.lit(registers))
     return (events(spark, root).groupBy("isbn")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("readers_estimate")))
+            .agg(F.hll_sketch_estimate(sketch).cast("long").alias("readers_estimate")))
 
 
 def approx_book_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:

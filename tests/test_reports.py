@@ -63,3 +63,12 @@ def test_support_is_counted_within_what_is_kept(spark):
     kept = supported_ratings(frame, 2, 2)
     assert found(kept, "user_id", "isbn", "reader_ratings", "book_ratings") == {(u, b, 3, 3) for u in (1, 2, 3) for b in "xyz"}
     assert supported_ratings(frame, 2, 9).count() == 0
+
+
+def test_readers_of_little_read_books_are_counted_exactly(spark, tmp_path):
+    day, books = dt.datetime(2004, 3, 1), [A, B, C, LOST]
+    rows = [(reader + 1000 * k, book, 5, day, day) for k, book in enumerate(books) for reader in range(900 + 50 * k)]
+    spark.createDataFrame(rows, "user_id long, isbn string, book_rating int, rated_at timestamp, loaded_at timestamp") \
+        .write.parquet(f"{tmp_path}/book_ratings.parquet")
+    assert found(catalogue.approx_distinct_raters(spark, str(tmp_path)), "isbn", "readers_estimate") == {
+        (book, 900 + 50 * k) for k, book in enumerate(books)}
