@@ -27,6 +27,14 @@ def test_similar_items_equal_a_full_comparison(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(wanted)
 
 
+def test_pairs_of_books_are_counted_where_they_are_built(spark):
+    baskets = spark.createDataFrame([(reader, book) for reader in range(3) for book in range(4)], "user_id long, book long")
+    pairs = similar_items.common_readers(baskets)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Exchange" not in plan[:plan.index("Generate")]
+    assert {tuple(row) for row in pairs.collect()} == {(a, b, 3) for b in range(4) for a in range(b)}
+
+
 def test_lowest_curves_by_hand(spark):
     curves = {1: [(1, 0, 0, 1), (2, 1, 0, 0)], 2: [(7, 0, 0, 3)], 3: [(5, 1, 0, 0), (4, 1, 0, 0), (6, 1, 0, -0.0), (9, 2, 0, 0)],
               4: [(1, 0, 1, 0), (2, 0, -1, 0), (3, 0, 0, 0)], 5: [(1, 0, 0, 0), (2, 1, 0, 0)]}
