@@ -16,8 +16,8 @@ from __future__ import annotations
 import base64
 import codecs
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 from os.path import commonprefix
 
 import pandas as pd
@@ -30,7 +30,7 @@ from folio.llm.tokens import PieceCache
 #: Splits texts into words with the blank before them, numbers, signs and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Steps that a transducer remembers before it starts afresh.
-KNOWN_STEPS = 200_000
+KNOWN_STEPS = 500_000
 #: Bytes of ids decoded at a time.
 PART_BYTES = 1 << 18
 _BYTES = [bytes((byte,)) for byte in range(256)]
@@ -154,10 +154,14 @@ class BytePairs:
     """Encoder and decoder of one vocabulary; ids travel as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, path: str, split: str = SPLIT):
-        ranks = read_ranks(path)
-        self.transducer, self.split = Transducer(ranks), regex.compile(split)
-        self.packed = PieceCache(lambda piece: array("I", self.transducer.encode(piece.encode())).tobytes()).__getitem__
-        self.tokens = self.transducer.tokens
+        self.ranks, self.split = read_ranks(path), regex.compile(split)
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+
+    @cached_property
+    def packed(self) -> Callable[[str], bytes]:
+        """Ids of one piece. Made when first needed: decoding does without the transducer and its memory."""
+        transducer = Transducer(self.ranks)
+        return PieceCache(lambda piece: array("I", transducer.encode(piece.encode())).tobytes()).__getitem__
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.packed, self.split.findall(text)))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from folio.llm import (byte_pairs, clusters, decontamination, main_text, near_duplicates, packing, phrases, quality,
                        repeats, sharding, token_counts, token_files, tokens, toxicity)
-from folio.llm.storage import new_folder
+from folio.llm.storage import new_folder, staged
 from folio.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
 END_ID = 2
+#: Whole texts that an encoder holds at once, with their ids.
+BATCH_TEXTS = 256
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -111,5 +113,7 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids, and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read_table(spark, root, "documents").select("doc_id", byte_pairs.encode(F.col("text"), path).alias("ids"))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(byte_pairs.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    digests = docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode(F.col("ids"), path).cast("binary"), 256).alias("decoded_sha256"))
+    return staged(digests, "byte-pairs", BATCH_TEXTS)

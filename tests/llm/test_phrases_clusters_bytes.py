@@ -146,3 +146,9 @@ def test_decoding_holds_back_open_characters(ranks_path):
     ids = decoder.encode("☃ née 数字")
     parts = list(decoder.decode(ids[at:at + 4] for at in range(0, len(ids), 4)))
     assert "".join(parts) == "☃ née 数字" and "�" not in "".join(parts)
+
+
+def test_decoding_needs_no_transducer(ranks_path, monkeypatch):
+    ids = byte_pairs.BytePairs(ranks_path).encode("plain text")
+    monkeypatch.delattr(byte_pairs, "Transducer")
+    assert "".join(byte_pairs.BytePairs(ranks_path).decode([ids])) == "plain text"
