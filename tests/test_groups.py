@@ -57,3 +57,27 @@ def test_recommendations_equal_a_full_search(spark, monkeypatch):
     want = scored.groupby("user_id").head(10)
     assert got["isbn"].tolist() == want["isbn"].tolist()
     assert np.allclose(got["score"], want["score"]) and set(got["rank"]) == set(range(1, 11))
+
+
+def test_search_leaves_out_books_that_cannot_reach_a_list():
+    import folio.operators.recommendations as search
+    random = np.random.default_rng(3)
+    # Much-liked books without a taste, and books of strong taste that few like: no common order by one sum serves both.
+    bias = np.concatenate([random.uniform(1.0, 1.5, 4096), random.uniform(-1.5, -1.0, 40960)])
+    factors = np.zeros((len(bias), 4), np.float32)
+    factors[4096:, 0] = random.uniform(2.0, 5.0, 40960)
+    order = np.argsort(-(bias + factors[:, 0]), kind="stable")
+    bias, factors = bias[order], factors[order]
+
+    class Counted(np.ndarray):
+        rows = 0
+
+        def __getitem__(self, key):
+            Counted.rows += len(key) if isinstance(key, np.ndarray) else len(range(len(self))[key])
+            return np.asarray(self)[key]
+
+    books = {"number": np.arange(len(bias)), "bias": bias, "factors": factors.view(Counted), "norm": np.linalg.norm(factors, axis=1)}
+    taste = np.zeros((8, 4), np.float32)
+    taste[:, 0] = 0.1
+    search._best(np.full(8, 5.0), taste, [set()] * 8, books, 15, 1.0, 10.0)
+    assert Counted.rows <= 3 * 2048
