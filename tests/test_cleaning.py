@@ -108,3 +108,22 @@ def test_a_delivery_merges_into_the_stored_table(spark, tmp_path):
     whole = upsert.run(spark, frames[0].union(frames[1]).groupBy("user_id", "isbn", "book_rating", "rated_at")
                        .agg(F.min("loaded_at").alias("loaded_at")).withColumn("day", F.lit(1)), "day", str(tmp_path / "whole"))
     assert sorted(whole.collect()) == after
+
+
+def test_isbn_check_sums_need_no_split_into_characters(spark):
+    def key(text: str) -> str | None:
+        if len(text) == 13:
+            total = sum((1, 3)[i % 2] * int(c) for i, c in enumerate(text))
+            if total % 10 or not text.startswith("978"):
+                return None
+            rest = -sum((10 - i) * int(c) for i, c in enumerate(text[3:12])) % 11
+            return text[3:12] + "0123456789X"[rest]
+        total = sum((10 - i) * (10 if c == "X" else int(c)) for i, c in enumerate(text))
+        return None if total % 11 else text
+
+    # Numbers made up for the test; about one in eleven is a valid ISBN.
+    texts = [f"{n * 7_919_317 % 10**9:09d}{'0123456789X'[n % 11]}" for n in range(600)]
+    texts += [f"978{n * 7_919_317 % 10**9:09d}{n % 10}" for n in range(600)]
+    found = spark.createDataFrame([(t,) for t in texts], "isbn string").select("isbn", isbn_key("isbn").alias("k"))
+    assert "split(" not in found._jdf.queryExecution().toString()
+    assert {r.isbn: r.k for r in found.collect()} == {t: key(t) for t in texts}
